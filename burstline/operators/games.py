@@ -98,7 +98,7 @@ def plays_from_livefeeds(livefeeds: DataFrame) -> DataFrame:
         "game_date",
         "home_team_name",
         "away_team_name",
-        F.translate(F.concat_ws("_v_", "home_team_name", "away_team_name"), " ", "-").alias("team_summary"),
+        F.translate(F.concat(F.col("home_team_name"), F.lit("_v_"), F.col("away_team_name")), " ", "-").alias("team_summary"),
         F.coalesce(F.array_contains("scoring", idx), F.lit(False)).alias("is_scoring_event"),
         F.coalesce(F.array_contains("penalty", idx), F.lit(False)).alias("is_penalty_event"),
     )
