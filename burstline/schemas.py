@@ -2,7 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
 
 COMMENT_STRING_FIELDS = (
     "author", "author_flair_css_class", "author_flair_text", "body", "created_utc",
@@ -23,43 +35,53 @@ SUBMISSION_BOOL_FIELDS = ("archived", "edited", "hide_score", "is_self", "over_1
 SUBMISSION_FIELDS = SUBMISSION_STRING_FIELDS + SUBMISSION_LONG_FIELDS + SUBMISSION_BOOL_FIELDS
 
 
+def struct(*fields: tuple[str, DataType]) -> StructType:
+    return StructType([StructField(n, t, True) for n, t in fields])
+
+
+S, L, B, I = StringType(), LongType(), BooleanType(), IntegerType()
+
+
 def _flat(strings, longs, bools) -> StructType:
-    cols = [f"`{c}` string" for c in strings] + [f"`{c}` bigint" for c in longs] + [f"`{c}` boolean" for c in bools]
-    return StructType.fromDDL(", ".join(cols))
+    return struct(*[(c, S) for c in strings], *[(c, L) for c in longs], *[(c, B) for c in bools])
 
 
 COMMENTS = _flat(COMMENT_STRING_FIELDS, COMMENT_LONG_FIELDS, COMMENT_BOOL_FIELDS)
 SUBMISSIONS = _flat(SUBMISSION_STRING_FIELDS, SUBMISSION_LONG_FIELDS, SUBMISSION_BOOL_FIELDS)
 
-_USER = "struct<id:string,name:string,screen_name:string>"
-TWEETS = StructType.fromDDL(
-    "id bigint, conversation_id string, created_at string, date string, time string, timezone string, "
-    "user_id bigint, username string, name string, place string, tweet string, language string, "
-    f"mentions array<{_USER}>, urls array<string>, photos array<string>, replies_count bigint, "
-    "retweets_count bigint, likes_count bigint, hashtags array<string>, cashtags array<string>, "
-    "link string, retweet boolean, quote_url string, video bigint, thumbnail string, near string, "
-    "geo string, source string, user_rt_id string, user_rt string, retweet_id string, "
-    f"reply_to array<{_USER}>, retweet_date string, translate string, trans_src string, trans_dest string, "
-    "source_file string"
+_USER = ArrayType(struct(("id", S), ("name", S), ("screen_name", S)))
+_STRINGS = ArrayType(S)
+TWEETS = struct(
+    ("id", L), ("conversation_id", S), ("created_at", S), ("date", S), ("time", S), ("timezone", S),
+    ("user_id", L), ("username", S), ("name", S), ("place", S), ("tweet", S), ("language", S),
+    ("mentions", _USER), ("urls", _STRINGS), ("photos", _STRINGS), ("replies_count", L),
+    ("retweets_count", L), ("likes_count", L), ("hashtags", _STRINGS), ("cashtags", _STRINGS),
+    ("link", S), ("retweet", B), ("quote_url", S), ("video", L), ("thumbnail", S), ("near", S),
+    ("geo", S), ("source", S), ("user_rt_id", S), ("user_rt", S), ("retweet_id", S),
+    ("reply_to", _USER), ("retweet_date", S), ("translate", S), ("trans_src", S), ("trans_dest", S),
+    ("source_file", S),
 )
 
-_SIDE = "struct<team:struct<id:bigint,name:string>>"
-LINESCORES = StructType.fromDDL(
-    f"gameID string, messageNumber int, teams struct<home:{_SIDE},away:{_SIDE}>, "
-    "periods array<struct<startTime:string,endTime:string>>"
+_SIDE = struct(("team", struct(("id", L), ("name", S))))
+LINESCORES = struct(
+    ("gameID", S), ("messageNumber", I), ("teams", struct(("home", _SIDE), ("away", _SIDE))),
+    ("periods", ArrayType(struct(("startTime", S), ("endTime", S)))),
 )
 
-LIVEFEEDS = StructType.fromDDL(
-    "gamePk bigint, "
-    "gameData struct<datetime:struct<dateTime:string>,teams:struct<home:struct<name:string>,away:struct<name:string>>>, "
-    "liveData struct<plays:struct<scoringPlays:array<int>,penaltyPlays:array<int>,"
-    "allPlays:array<struct<result:struct<event:string>,about:struct<dateTime:string>>>>>"
+_NAMED = struct(("name", S))
+_PLAY = struct(("result", struct(("event", S))), ("about", struct(("dateTime", S))))
+LIVEFEEDS = struct(
+    ("gamePk", L),
+    ("gameData", struct(("datetime", struct(("dateTime", S))), ("teams", struct(("home", _NAMED), ("away", _NAMED))))),
+    ("liveData", struct(("plays", struct(
+        ("scoringPlays", ArrayType(I)), ("penaltyPlays", ArrayType(I)), ("allPlays", ArrayType(_PLAY)),
+    )))),
 )
 
-TEAMS = StructType.fromDDL("id bigint, name string, teamName string, abbreviation string")
+TEAMS = struct(("id", L), ("name", S), ("teamName", S), ("abbreviation", S))
 
-CHANNELS = StructType.fromDDL(
-    "channel string, team_id bigint, day_shift_seconds bigint, thread_prefixes array<string>, thread_flairs array<string>"
+CHANNELS = struct(
+    ("channel", S), ("team_id", L), ("day_shift_seconds", L), ("thread_prefixes", _STRINGS), ("thread_flairs", _STRINGS),
 )
 
 RAW = {
@@ -77,7 +99,7 @@ POST_COLUMNS = (
     "game_id", "body", "created_utc", "home_team_name", "away_team_name", "subreddit",
     "comment_id", "recent_goal", "recent_penalty", "gname", "date",
 )
-POSTS = StructType.fromDDL(
-    "game_id string, body string, created_utc timestamp, home_team_name string, away_team_name string, "
-    "subreddit string, comment_id string, recent_goal int, recent_penalty int, gname string, date date"
+POSTS = struct(
+    ("game_id", S), ("body", S), ("created_utc", TimestampType()), ("home_team_name", S), ("away_team_name", S),
+    ("subreddit", S), ("comment_id", S), ("recent_goal", I), ("recent_penalty", I), ("gname", S), ("date", DateType()),
 )
