@@ -18,6 +18,7 @@ from burstline.config import DAY_ZONE, FORUM_LABELS, LabelConfig
 from burstline.functions.text import ascii_letters, matchup, title_first_team
 from burstline.functions.timefn import epoch_text_seconds, is_epoch_text, zone_date
 from burstline.operators.games import drop_exhibition_games
+from burstline.operators.joins import sized_broadcast
 from burstline.schemas import COMMENT_FIELDS
 
 THREAD_COLUMNS = ("title", "num_comments", "created_utc", "id", "subreddit")
@@ -141,6 +142,7 @@ def comments_in_games(comments: DataFrame, threads: DataFrame, channels: DataFra
     )
     c = comments.select(*COMMENT_FIELDS)
     t = epoch_text_seconds(c["created_utc"])
+    tg = sized_broadcast(tg)
     j = c.join(tg, c["link_id"] == tg["_link"]).withColumn("_t", t)
     j = j.where((F.col("_t") > F.unix_seconds("start_time")) & (F.col("_t") < F.unix_seconds("end_time")))
     keep = [*COMMENT_FIELDS, "league", "game_id", "home_team_name", "away_team_name", "thread_day", "_t"]
@@ -192,7 +194,7 @@ def label_recent(posts: DataFrame, plays: DataFrame, cfg: LabelConfig = FORUM_LA
     def recent(col):
         return F.coalesce(F.exists(col, lambda p: ((t - p) > 0) & ((t - p) < h)), F.lit(False)).cast("int")
 
-    j = posts.join(pt, ["game_id"], cfg.how)
+    j = posts.join(sized_broadcast(pt), ["game_id"], cfg.how)
     return j.withColumn("recent_goal", recent("_goals")).withColumn("recent_penalty", recent("_pens")).drop(
         "_goals", "_pens", "_has_named"
     )
