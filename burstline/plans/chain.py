@@ -88,7 +88,16 @@ class Chain:
     def all_posts(self) -> DataFrame:
         return self.forum_posts.select(*POST_COLUMNS).unionByName(self.tweet_posts.select(*POST_COLUMNS))
 
+    def use(self, stage: str, df: DataFrame, source: str | None = None) -> None:
+        """Replace a stage by a given DataFrame, e.g. a table written by an earlier run."""
+        if stage == "posts":
+            self._memo[("posts", source or "forum")] = df
+        else:
+            self.__dict__[stage] = df
+
     def posts(self, source: str = "forum") -> DataFrame:
+        if ("posts", source) in self._memo:
+            return self._memo[("posts", source)]
         if source == "forum":
             return self.forum_posts
         if source == "twitter":

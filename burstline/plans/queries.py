@@ -311,3 +311,20 @@ def approx_minute_activity_quantiles(spark: SparkSession, data_dir: str) -> Data
     return act.groupBy("game_id").agg(q.alias("_q")).select(
         "game_id", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(("p50", "p90", "p99"))]
     )
+
+
+# end-to-end jobs
+
+
+def forum_goal_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole forum chain with every stage written under the session's checkpoint folder."""
+    from burstline.plans.pipelines import forum_goal_detection as run
+
+    return run(spark, data_dir)
+
+
+def tweet_goal_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole tweet chain with every stage written under the session's checkpoint folder."""
+    from burstline.plans.pipelines import tweet_goal_detection as run
+
+    return run(spark, data_dir)

@@ -326,6 +326,7 @@ PREDICTION_SCORES_ANY_CREDIT_SQL = compose(
 DETECTION_SUMMARY_SQL = compose(
     "SELECT count(*) AS games_scored, avg(precision) AS mean_precision, avg(recall) AS mean_recall FROM scores",
     _FORUM + _DETECT + _SCORE)
+TWEET_PREDICTION_SCORES_SQL = compose("SELECT * FROM scores", _TWEETS + _DETECT + _SCORE, posts="tweet_posts")
 TRUTH_TIMELINE_SQL = compose("SELECT * FROM truth", ["plays", "truth"])
 ACTIVITY_TIMELINE_SQL = compose("SELECT * FROM activity", _BOTH + _DETECT + ["activity"])
 GOAL_LISTS_SQL = compose(
@@ -406,6 +407,8 @@ ORACLES: dict[str, str] = {
     "prediction_scores": PREDICTION_SCORES_SQL,
     "prediction_scores_any_credit": PREDICTION_SCORES_ANY_CREDIT_SQL,
     "detection_summary": DETECTION_SUMMARY_SQL,
+    "forum_goal_detection": PREDICTION_SCORES_SQL,
+    "tweet_goal_detection": TWEET_PREDICTION_SCORES_SQL,
     "truth_timeline": TRUTH_TIMELINE_SQL,
     "activity_timeline": ACTIVITY_TIMELINE_SQL,
     "activity_histogram": ACTIVITY_HISTOGRAM_SQL,
