@@ -127,26 +127,46 @@ def thread_games(threads: DataFrame, channels: DataFrame, teams: DataFrame, game
     ).drop("team", "game_day")
 
 
-def comments_in_games(comments: DataFrame, threads: DataFrame, channels: DataFrame, teams: DataFrame,
-                      games: DataFrame, zone: str = DAY_ZONE) -> DataFrame:
-    """Followed-channel comments matched to the game their thread discusses, written during play.
+MATCH_COLUMNS = (*COMMENT_FIELDS, "league", "game_id", "home_team_name", "away_team_name", "thread_day", "_t")
 
-    Exact repeats of a comment in the league channel collapse; elsewhere every
-    row stays.  The collapse is one aggregate over whole rows, which combines
-    map-side and then re-expands the kept multiplicities, so the league thread's
-    volume never lands on one key.
-    """
-    tg = thread_games(threads, channels, teams, games, zone).select(
+
+def thread_links(threads: DataFrame, channels: DataFrame, teams: DataFrame, games: DataFrame,
+                 zone: str = DAY_ZONE) -> DataFrame:
+    """Comment link id of each game thread, paired with every game it discusses."""
+    return thread_games(threads, channels, teams, games, zone).select(
         F.concat(F.lit("t3_"), F.col("id")).alias("_link"),
         "league", "game_id", "home_team_name", "away_team_name", "start_time", "end_time", "thread_day",
     )
+
+
+def match_to_links(comments: DataFrame, links: DataFrame) -> DataFrame:
+    """Comments joined to their thread's games and kept when written strictly inside play."""
     c = comments.select(*COMMENT_FIELDS)
     t = epoch_text_seconds(c["created_utc"])
-    tg = sized_broadcast(tg)
+    tg = sized_broadcast(links)
     j = c.join(tg, c["link_id"] == tg["_link"]).withColumn("_t", t)
     j = j.where((F.col("_t") > F.unix_seconds("start_time")) & (F.col("_t") < F.unix_seconds("end_time")))
-    keep = [*COMMENT_FIELDS, "league", "game_id", "home_team_name", "away_team_name", "thread_day", "_t"]
-    grouped = j.groupBy(*keep).agg(F.count(F.lit(1)).alias("_n"))
+    return j.select(*MATCH_COLUMNS)
+
+
+def match_comments(comments: DataFrame, threads: DataFrame, channels: DataFrame, teams: DataFrame,
+                   games: DataFrame, zone: str = DAY_ZONE) -> DataFrame:
+    """Followed-channel comments paired with the games their thread discusses, written during play.
+
+    Raw comment columns are kept, with the game, the thread day, whether the
+    thread is in the league channel and the comment time ``_t``.
+    """
+    return match_to_links(comments, thread_links(threads, channels, teams, games, zone))
+
+
+def collapse_league_repeats(matched: DataFrame) -> DataFrame:
+    """Posts from matched comments; exact repeats collapse in the league channel, elsewhere all stay.
+
+    The collapse is one aggregate over whole rows, which combines map-side and
+    then re-expands the kept multiplicities, so the league thread's volume
+    never lands on one key.
+    """
+    grouped = matched.groupBy(*MATCH_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     times = F.when(F.col("league"), F.lit(1)).otherwise(F.col("_n"))
     expanded = grouped.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), times.cast("int"))))
     return expanded.select(
@@ -162,6 +182,12 @@ def comments_in_games(comments: DataFrame, threads: DataFrame, channels: DataFra
     )
 
 
+def comments_in_games(comments: DataFrame, threads: DataFrame, channels: DataFrame, teams: DataFrame,
+                      games: DataFrame, zone: str = DAY_ZONE) -> DataFrame:
+    """Followed-channel comments matched to the game their thread discusses, written during play."""
+    return collapse_league_repeats(match_comments(comments, threads, channels, teams, games, zone))
+
+
 def play_times(plays: DataFrame, by_flags: bool) -> DataFrame:
     """Per game, epoch seconds of goals and penalties, and whether it has any.
 
