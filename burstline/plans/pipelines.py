@@ -19,14 +19,12 @@ from burstline.sources.sinks import write_parquet, write_partitioned
 
 
 def _stage(spark: SparkSession, df: DataFrame, path: str, keys=(), schema=None) -> DataFrame:
+    """Write a stage and read it back with its own schema (also when it has no rows)."""
     if keys:
         write_partitioned(df, path, list(keys))
     else:
         write_parquet(df, path)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    return spark.read.schema(schema or df.schema).parquet(path).select(*df.columns)
 
 
 def _ordered(df: DataFrame, like: DataFrame) -> DataFrame:
