@@ -328,3 +328,31 @@ def tweet_goal_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     from burstline.plans.pipelines import tweet_goal_detection as run
 
     return run(spark, data_dir)
+
+
+# learned models and word-list growth
+
+
+def goal_post_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forum post's probability of following a goal, from a model trained on other games."""
+    from burstline.operators.learn import goal_post_classifier as fit
+
+    return fit(Chain(spark, data_dir).forum_posts)
+
+
+def burst_event_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goal, penalty or other for every forum burst midpoint, from naive Bayes over its tokens."""
+    from burstline.operators import learn
+
+    c = Chain(spark, data_dir)
+    bursts = c.bursts("forum")
+    docs = bursts.select("game_id", "mid_window").distinct()
+    terms = lexicon.term_frequencies(c.forum_posts, bursts, c.detector.size)
+    return learn.burst_event_classifier(terms, learn.burst_labels(docs, c.plays))
+
+
+def lexicon_bootstrap(spark: SparkSession, data_dir: str, rounds: int = 4, per_round: int = 5) -> DataFrame:
+    """Grow the goal word list in rounds while detection scores improve; one row per round."""
+    from burstline.plans.bootstrap import grow_lexicon
+
+    return grow_lexicon(spark, data_dir, rounds, per_round)
