@@ -57,3 +57,9 @@ def local_to_utc(date: Column, time: Column, offset_hours: Column) -> Column:
     """
     offset = F.format_string("%+03d:00", offset_hours.cast("int"))
     return F.try_to_timestamp(F.concat_ws(" ", date, time, offset), F.lit("yyyy-MM-dd HH:mm:ss XXX"))
+
+
+def shift_clock(ts: Column | str, seconds: int) -> Column:
+    """Move an instant by a fixed number of seconds (for sources whose clock is known to be off)."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return c + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds))

@@ -164,9 +164,15 @@ def collapse_league_repeats(matched: DataFrame) -> DataFrame:
 
     The collapse is one aggregate over whole rows, which combines map-side and
     then re-expands the kept multiplicities, so the league thread's volume
-    never lands on one key.
+    never lands on one key.  Outside the league channel only the columns of
+    the post layout take part, so those rows shuffle no unused columns.
     """
-    grouped = matched.groupBy(*MATCH_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    kept = {"body", "subreddit", "id"}
+    slim = matched.select(*[
+        F.when(F.col("league"), F.col(c)).alias(c) if c in COMMENT_FIELDS and c not in kept else F.col(c)
+        for c in MATCH_COLUMNS
+    ])
+    grouped = slim.groupBy(*MATCH_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     times = F.when(F.col("league"), F.lit(1)).otherwise(F.col("_n"))
     expanded = grouped.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), times.cast("int"))))
     return expanded.select(
