@@ -15,6 +15,7 @@ from burstline.config import DAY_ZONE, TWEET_LABELS, ZONE_OFFSETS
 from burstline.functions.text import matchup
 from burstline.functions.timefn import local_to_utc, zone_date
 from burstline.operators.forum import label_recent
+from burstline.operators.joins import sized_broadcast
 from burstline.schemas import POST_COLUMNS
 
 TWEET_GAME_COLUMNS = (
@@ -54,7 +55,7 @@ def tweets_utc(tweets: DataFrame, offsets: Mapping[str, int] = ZONE_OFFSETS) ->
 def tweets_in_games(tweets: DataFrame, games: DataFrame, offsets: Mapping[str, int] = ZONE_OFFSETS) -> DataFrame:
     """Tweets posted while the game named by their landing file was played, both ends included."""
     t = tweets_utc(tweets.withColumn("game_id", file_game_id()), offsets)
-    g = games.select("game_id", "home_team_name", "away_team_name", "start_time", "end_time")
+    g = sized_broadcast(games.select("game_id", "home_team_name", "away_team_name", "start_time", "end_time"))
     j = t.join(g, ["game_id"]).where(F.col("created_utc").between(F.col("start_time"), F.col("end_time")))
     return j.select(*TWEET_GAME_COLUMNS)
 
@@ -119,7 +120,8 @@ def keyword_matches(tweets: DataFrame, plan: DataFrame, games: DataFrame, teams:
 
     The plan is exploded to one row per game and search day, so each tweet is
     compared only with the few games searched on its day (an equi-join on the
-    day), never with every game.
+    day), never with every game.  The plan days are broadcast after measuring
+    them, so a busy day does not gather its tweets into one task.
     """
     t = F.broadcast(teams.select("id", "name", "teamName"))
     names = (
@@ -133,7 +135,7 @@ def keyword_matches(tweets: DataFrame, plan: DataFrame, games: DataFrame, teams:
     ).withColumn("patterns", F.transform("names", phrase_pattern)).drop("names")
     tw = tweets_utc(tweets.where(F.col("language") == language), offsets).where(F.col("created_utc").isNotNull())
     tw = tw.select(F.col("id").alias("tweet_id"), "created_utc", "tweet", F.to_date("created_utc").alias("day"))
-    j = tw.join(days, ["day"])
+    j = tw.join(sized_broadcast(days), ["day"])
     text = F.lower(F.coalesce(F.col("tweet"), F.lit("")))
     return j.where(F.exists("patterns", lambda p: F.regexp_like(text, p))).select(
         "game_id", "tweet_id", "created_utc", "tweet"
@@ -146,7 +148,7 @@ def keyword_matched_tweets(matches: DataFrame) -> DataFrame:
 
 def archive_tweet_posts(matches: DataFrame, games: DataFrame, plays: DataFrame, zone: str = DAY_ZONE) -> DataFrame:
     """Labelled tweet posts from keyword matches that fall inside their game's play time."""
-    g = games.select("game_id", "home_team_name", "away_team_name", "start_time", "end_time")
+    g = sized_broadcast(games.select("game_id", "home_team_name", "away_team_name", "start_time", "end_time"))
     pairs = matches.join(g, ["game_id"]).where(F.col("created_utc").between(F.col("start_time"), F.col("end_time")))
     body = matches.groupBy("tweet_id").agg(F.min("tweet").alias("body"))
     pairs = pairs.select("tweet_id", "game_id", "created_utc", "home_team_name", "away_team_name").distinct()

@@ -360,6 +360,68 @@ GAME_POST_VOLUME_SQL = compose(
     "SELECT g.game_id, (SELECT count(*) FROM forum_posts f WHERE f.game_id = g.game_id) AS forum_posts, "
     "(SELECT count(*) FROM tweet_posts t WHERE t.game_id = g.game_id) AS tweet_posts, "
     "(SELECT count(*) FROM plays p WHERE p.game_id = g.game_id AND p.event_name = 'Goal') AS goals FROM games g", _BOTH)
+
+STAGES["plan"] = r"""
+SELECT g.game_id,
+       '"' || h.name || '" OR "' || h.teamName || '" OR "' || a.name || '" OR "' || a.teamName || '"' AS keywords,
+       CAST(g.start_time AS DATE) - 1 AS since, CAST(g.end_time AS DATE) + 2 AS until,
+       replace(h.name || '_v_' || a.name || '_' || strftime(g.start_time, '%Y-%m-%d') || '_' || g.game_id, ' ', '_') AS file_stem,
+       [lower(h.name), lower(h.teamName), lower(a.name), lower(a.teamName)] AS names
+FROM games g JOIN teams h ON g.home_team_id = h.id JOIN teams a ON g.away_team_id = a.id
+WHERE substr(g.game_id, 5, 2) = '02'
+"""
+
+STAGES["kw"] = r"""
+SELECT DISTINCT p.game_id, tw.id AS tweet_id, tw.created_utc
+FROM tw JOIN plan p ON CAST(tw.created_utc AS DATE) BETWEEN p.since AND p.until
+WHERE tw.language = 'en' AND tw.created_utc IS NOT NULL
+  AND len(list_filter(p.names, lambda n: regexp_matches(lower(coalesce(tw.tweet, '')),
+        '(^|[^\p{L}\p{Nd}])\Q' || n || '\E($|[^\p{L}\p{Nd}])'))) > 0
+"""
+
+REGULAR_SEASON_GAMES_SQL = compose("SELECT * FROM games WHERE substr(game_id, 5, 2) = '02'", ["games"])
+TWEET_SEARCH_PLAN_SQL = compose("SELECT game_id, keywords, since, until, file_stem FROM plan", ["games", "plan"])
+PENDING_SEARCHES_SQL = compose(
+    "SELECT game_id, keywords, since, until, file_stem FROM plan p WHERE NOT EXISTS "
+    "(SELECT 1 FROM tweets t WHERE t.source_file = 'Finished_' || p.file_stem || '.json')", ["games", "plan"])
+KEYWORD_MATCHED_TWEETS_SQL = compose("SELECT * FROM kw", ["games", "plan", "tw", "kw"])
+THREADS_PER_GAME_SQL = compose(
+    "SELECT g.game_id, k.subreddit, count(*) AS threads FROM tkeys k JOIN mgames g ON g.game_day = k.thread_day "
+    "AND (g.home_team_name = k.thread_team OR g.away_team_name = k.thread_team) GROUP BY ALL",
+    ["games", "threads", "tkeys", "mgames"])
+UNMATCHED_THREADS_SQL = compose(
+    "SELECT id, subreddit, title, thread_day, thread_team FROM tkeys k WHERE NOT EXISTS (SELECT 1 FROM mgames g "
+    "WHERE g.game_day = k.thread_day AND (g.home_team_name = k.thread_team OR g.away_team_name = k.thread_team))",
+    ["games", "threads", "tkeys", "mgames"])
+TWEET_VALIDATION_SQL = compose(
+    "SELECT id, source_file, 'bad_zone' AS reason FROM tweets WHERE coalesce(substr(created_at, 21, 3), '') NOT IN ('PDT', 'PST') "
+    "UNION ALL SELECT id, source_file, 'bad_time' FROM tweets WHERE try_strptime(date, '%Y-%m-%d') IS NULL "
+    "OR try_strptime(time, '%H:%M:%S') IS NULL "
+    "UNION ALL SELECT id, source_file, 'no_game' FROM tweets WHERE split_part(string_split(source_file, '_')[-1], '.', 1) "
+    "NOT IN (SELECT game_id FROM games) OR source_file IS NULL", ["games"])
+POST_TOKENS_SQL = compose(
+    "SELECT comment_id, game_id, subreddit, regexp_extract_all(lower(coalesce(body, '')), '[\\p{L}\\p{Nd}_]+') AS tokens "
+    "FROM forum_posts", _FORUM)
+WINDOW_DOCUMENTS_SQL = compose(
+    "SELECT game_id, mid_window, list(regexp_extract_all(lower(coalesce(body, '')), '[\\p{L}\\p{Nd}_]+') "
+    "ORDER BY created_unix, body NULLS FIRST) AS comment_summary FROM burst_posts GROUP BY game_id, mid_window",
+    _FORUM + _DETECT[:6])
+WINDOW_DOCUMENTS_DISTINCT_POSTS_SQL = compose(
+    "SELECT game_id, mid_window, list(regexp_extract_all(lower(coalesce(body, '')), '[\\p{L}\\p{Nd}_]+') "
+    "ORDER BY created_unix, body NULLS FIRST) AS comment_summary FROM (SELECT DISTINCT game_id, mid_window, "
+    "created_unix, body FROM burst_posts) GROUP BY game_id, mid_window", _FORUM + _DETECT[:6])
+ACTIVITY_SUMMARY_SQL = compose(
+    "SELECT grouping, value, count(*) AS posts FROM ("
+    "SELECT 'year' AS grouping, CAST(year(created_utc) AS VARCHAR) AS value FROM all_posts "
+    "UNION ALL SELECT 'channel', subreddit FROM all_posts "
+    "UNION ALL SELECT 'team', home_team_name FROM all_posts "
+    "UNION ALL SELECT 'team', away_team_name FROM all_posts) GROUP BY ALL", _BOTH)
+PREDICTION_SCORES_WITH_EMPTY_GAMES_SQL = compose(
+    "SELECT coalesce(p.game_id, g.game_id) AS game_id, coalesce(p.predicted_goal_times, []) AS predicted_goal_times, "
+    "coalesce(g.actual_goal_times, []) AS actual_goal_times, "
+    "CASE WHEN p.game_id IS NOT NULL AND g.game_id IS NOT NULL THEN p.precision WHEN p.game_id IS NOT NULL THEN 0.0 END AS precision, "
+    "CASE WHEN p.game_id IS NOT NULL AND g.game_id IS NOT NULL THEN p.cred / g.ng WHEN g.game_id IS NOT NULL THEN 0.0 END AS recall "
+    "FROM pside p FULL OUTER JOIN gside g ON p.game_id = g.game_id", _FORUM + _DETECT + _SCORE[:-1])
 LINESCORE_AUDIT_SQL = r"""
 SELECT gameID AS game_id, CASE
   WHEN messageNumber = 2 THEN 'not_found'
@@ -416,4 +478,16 @@ ORACLES: dict[str, str] = {
     "top_words_by_label": TOP_WORDS_BY_LABEL_SQL,
     "term_scores": TERM_SCORES_SQL,
     "game_post_volume": GAME_POST_VOLUME_SQL,
+    "regular_season_games": REGULAR_SEASON_GAMES_SQL,
+    "tweet_search_plan": TWEET_SEARCH_PLAN_SQL,
+    "pending_searches": PENDING_SEARCHES_SQL,
+    "keyword_matched_tweets": KEYWORD_MATCHED_TWEETS_SQL,
+    "threads_per_game": THREADS_PER_GAME_SQL,
+    "unmatched_threads": UNMATCHED_THREADS_SQL,
+    "tweet_validation": TWEET_VALIDATION_SQL,
+    "post_tokens": POST_TOKENS_SQL,
+    "window_documents": WINDOW_DOCUMENTS_SQL,
+    "window_documents_distinct_posts": WINDOW_DOCUMENTS_DISTINCT_POSTS_SQL,
+    "activity_summary": ACTIVITY_SUMMARY_SQL,
+    "prediction_scores_with_empty_games": PREDICTION_SCORES_WITH_EMPTY_GAMES_SQL,
 }
