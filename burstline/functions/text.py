@@ -35,6 +35,21 @@ def word_tokens(body: Column | str, stopwords: Iterable[str] = ()) -> Column:
     return F.filter(tokens, lambda t: ~F.array_contains(stop_arr, t))
 
 
+def lemmatize(tokens: Column | str, lemmas: dict[str, str]) -> Column:
+    """Replace word forms by their lemma from a small dictionary; other tokens pass through.
+
+    For dictionaries too large for a literal map, use
+    :func:`burstline.operators.lexicon.lemmatize_with_table`.
+    """
+    if not lemmas:
+        return _c(tokens)
+    pairs = []
+    for form, lemma in lemmas.items():
+        pairs += [F.lit(form), F.lit(lemma)]
+    table = F.create_map(*pairs)
+    return F.transform(_c(tokens), lambda t: F.coalesce(F.try_element_at(table, t), t))
+
+
 def lexicon_hit(tokens: Column | str, lexicon: Iterable[str]) -> Column:
     """1 when any token is a word of the lexicon, else 0."""
     words = F.array(*[F.lit(w.lower()) for w in lexicon])

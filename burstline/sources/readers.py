@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from burstline import schemas
 
@@ -53,6 +53,12 @@ def key_from_filename(df: DataFrame, out: str = "game_id", file_col: str | None
     return df.withColumn(out, F.substring_index(F.substring_index(name, "_", -1), ".", 1))
 
 
+def read_team_document(spark: SparkSession, path: str) -> DataFrame:
+    """The league's team list stored as one JSON document holding ``teams[]``, one row per team."""
+    doc = StructType([StructField("teams", ArrayType(schemas.TEAMS), True)])
+    return read_json_typed(spark, path, doc, multiline=True).select(F.inline("teams"))
+
+
 class RawTables:
     """The raw dumps of one data folder, read with their fixed schemas.
 

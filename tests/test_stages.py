@@ -122,3 +122,23 @@ def test_upsert_is_idempotent_and_order_free(spark, sf001):
     again = forum.upsert_comments(once, c)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert again.exceptAll(once).count() == 0 and once.count() == c.select("id").distinct().count()
+
+
+def test_lemmatize_map_and_table(spark):
+    df = spark.createDataFrame([(1, ["goals", "scored", "goals", "x"]), (2, [])], "k int, tokens array<string>")
+    by_map = [r.t for r in df.orderBy("k").select(T.lemmatize("tokens", {"goals": "goal", "scored": "score"}).alias("t")).collect()]
+    assert by_map == [["goal", "score", "goal", "x"], []]
+    table = spark.createDataFrame([("goals", "goal"), ("scored", "score")], "form string, lemma string")
+    by_table = {r.k: r.tokens for r in lexicon.lemmatize_with_table(df, ["k"], "tokens", table).collect()}
+    assert by_table == {1: ["goal", "score", "goal", "x"], 2: []}
+
+
+def test_team_document(spark, tmp_path):
+    import json
+
+    from burstline.sources.readers import read_team_document
+    doc = {"teams": [{"id": 1, "name": "Alpha Ones", "teamName": "Ones", "abbreviation": "ALP"},
+                     {"id": 2, "name": "Beta Twos", "teamName": "Twos", "abbreviation": "BET"}]}
+    (tmp_path / "teams.json").write_text(json.dumps(doc, indent=2))
+    rows = sorted(tuple(r) for r in read_team_document(spark, str(tmp_path)).collect())
+    assert rows == [(1, "Alpha Ones", "Ones", "ALP"), (2, "Beta Twos", "Twos", "BET")]
