@@ -422,6 +422,73 @@ PREDICTION_SCORES_WITH_EMPTY_GAMES_SQL = compose(
     "CASE WHEN p.game_id IS NOT NULL AND g.game_id IS NOT NULL THEN p.precision WHEN p.game_id IS NOT NULL THEN 0.0 END AS precision, "
     "CASE WHEN p.game_id IS NOT NULL AND g.game_id IS NOT NULL THEN p.cred / g.ng WHEN g.game_id IS NOT NULL THEN 0.0 END AS recall "
     "FROM pside p FULL OUTER JOIN gside g ON p.game_id = g.game_id", _FORUM + _DETECT + _SCORE[:-1])
+
+THREAD_COMMENTS_SQL = compose(
+    "SELECT c.*, t.title AS sub_title, t.num_comments AS sub_num_comments, t.created_utc AS sub_created_utc, "
+    "t.id AS sub_id, t.subreddit AS sub_subreddit FROM comments c JOIN threads t ON c.link_id = 't3_' || t.id "
+    "WHERE c.subreddit IN (SELECT channel FROM channels)", ["threads"])
+COMMENT_UPSERT_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC, "
+    "score DESC NULLS LAST, body DESC NULLS LAST, author DESC NULLS LAST, author_flair_css_class DESC NULLS LAST, "
+    "author_flair_text DESC NULLS LAST, created_utc DESC NULLS LAST, distinguished DESC NULLS LAST, "
+    "edited DESC NULLS LAST, link_id DESC NULLS LAST, name DESC NULLS LAST, parent_id DESC NULLS LAST, "
+    "subreddit DESC NULLS LAST, subreddit_id DESC NULLS LAST, controversiality DESC NULLS LAST, "
+    "downs DESC NULLS LAST, gilded DESC NULLS LAST, ups DESC NULLS LAST, archived DESC NULLS LAST, "
+    "score_hidden DESC NULLS LAST) AS rn FROM comments) WHERE rn = 1"
+)
+TIMELINE_COMPARISON_SQL = compose(
+    "SELECT a.game_id, a.event_datetime_minute, a.count AS activity_count, a.event AS event_detected, "
+    "t.event AS event_ground_truth FROM activity a JOIN truth t ON a.game_id = t.game_id "
+    "AND a.event_datetime_minute = t.event_datetime_minute", _BOTH + _DETECT + ["activity", "truth"])
+_SUMMARY = "SELECT count(*) AS games_scored, avg(precision) AS mean_precision, avg(recall) AS mean_recall FROM scores"
+SCORES_BY_SOURCE_SQL = (
+    "SELECT 'forum' AS source, * FROM (" + compose(_SUMMARY, _FORUM + _DETECT + _SCORE) + ") "
+    "UNION ALL SELECT 'twitter' AS source, * FROM ("
+    + compose(_SUMMARY, _TWEETS + _DETECT + _SCORE, posts="tweet_posts") + ")"
+)
+
+STAGES["scand"] = r"""
+SELECT v.game_id, v.window_size, r.r AS threshold, v.mid_window FROM votes v, (VALUES {thresholds}) AS r(r) WHERE v.share > r.r
+"""
+
+STAGES["schains"] = r"""
+SELECT window_size, threshold, game_id, ch, min(m) AS f, max(m) AS l, count(*) AS k,
+       max(ch) OVER (PARTITION BY window_size, threshold, game_id) AS lastch,
+       sum(count(*)) OVER (PARTITION BY window_size, threshold, game_id) AS tot
+FROM (SELECT window_size, threshold, game_id, m,
+             sum(nw) OVER (PARTITION BY window_size, threshold, game_id ORDER BY m ROWS UNBOUNDED PRECEDING) AS ch
+      FROM (SELECT window_size, threshold, game_id, mid_window AS m,
+                   CASE WHEN lag(mid_window) OVER w IS NULL OR mid_window - lag(mid_window) OVER w >= 60
+                        THEN 1 ELSE 0 END AS nw
+            FROM scand WINDOW w AS (PARTITION BY window_size, threshold, game_id ORDER BY mid_window)) a) b
+GROUP BY window_size, threshold, game_id, ch
+"""
+
+STAGES["sscores"] = r"""
+SELECT p.window_size, p.threshold, p.tolerance, p.game_id, p.precision, p.cred / g.ng AS recall
+FROM (SELECT window_size, threshold, tolerance, game_id, avg(CASE WHEN fr IS NOT NULL THEN 1.0 ELSE 0.0 END) AS precision,
+             count(DISTINCT fr) AS cred
+      FROM (SELECT s.*, (SELECT min(rk) FROM goals g WHERE g.game_id = s.game_id AND abs(s.goal_time - g.g) <= s.tolerance) AS fr
+            FROM (SELECT window_size, threshold, game_id, CAST(floor((f + l) / 2) AS BIGINT) AS goal_time, d.d AS tolerance
+                  FROM schains, (VALUES {tolerances}) AS d(d) WHERE NOT (ch = lastch AND k = 1 AND tot > 1)) s) x
+      GROUP BY ALL) p
+JOIN (SELECT game_id, count(*) AS ng FROM goals GROUP BY game_id) g ON p.game_id = g.game_id
+"""
+
+_SWEEP_FINAL = (
+    "SELECT CAST(z.z AS INTEGER) AS window_size, CAST(r.r AS DOUBLE) AS threshold, CAST(d.d AS INTEGER) AS tolerance, "
+    "count(s.game_id) AS games_scored, avg(s.precision) AS mean_precision, avg(s.recall) AS mean_recall "
+    "FROM (VALUES (6), (10), (20), (30), (60)) AS z(z), (VALUES {thresholds}) AS r(r), (VALUES {tolerances}) AS d(d) "
+    "LEFT JOIN sscores s ON s.window_size = z.z AND s.threshold = r.r AND s.tolerance = d.d GROUP BY ALL"
+)
+_SWEEP_STAGES = _FORUM + _DETECT[:7] + ["goals", "scand", "schains", "sscores"]
+DETECTOR_PARAMETER_SWEEP_SQL = compose(
+    _SWEEP_FINAL.replace("{thresholds}", "(0.1), (0.2), (0.3)").replace("{tolerances}", "(30), (60), (180)"),
+    _SWEEP_STAGES, thresholds="(0.1), (0.2), (0.3)", tolerances="(30), (60), (180)")
+WINDOW_SIZE_COMPARISON_SQL = compose(
+    "SELECT window_size, games_scored, mean_precision, mean_recall FROM ("
+    + _SWEEP_FINAL.replace("{thresholds}", "(0.2)").replace("{tolerances}", "(180)") + ")",
+    _SWEEP_STAGES, thresholds="(0.2)", tolerances="(180)")
 LINESCORE_AUDIT_SQL = r"""
 SELECT gameID AS game_id, CASE
   WHEN messageNumber = 2 THEN 'not_found'
@@ -479,6 +546,12 @@ ORACLES: dict[str, str] = {
     "term_scores": TERM_SCORES_SQL,
     "game_post_volume": GAME_POST_VOLUME_SQL,
     "regular_season_games": REGULAR_SEASON_GAMES_SQL,
+    "thread_comments": THREAD_COMMENTS_SQL,
+    "comment_upsert": COMMENT_UPSERT_SQL,
+    "timeline_comparison": TIMELINE_COMPARISON_SQL,
+    "scores_by_source": SCORES_BY_SOURCE_SQL,
+    "detector_parameter_sweep": DETECTOR_PARAMETER_SWEEP_SQL,
+    "window_size_comparison": WINDOW_SIZE_COMPARISON_SQL,
     "tweet_search_plan": TWEET_SEARCH_PLAN_SQL,
     "pending_searches": PENDING_SEARCHES_SQL,
     "keyword_matched_tweets": KEYWORD_MATCHED_TWEETS_SQL,
