@@ -109,9 +109,10 @@ def tweet_validation(tweets: DataFrame, games: DataFrame, offsets: Mapping[str,
     return t.select("id", "source_file", F.explode(reasons).alias("reason"))
 
 
-def phrase_pattern(name: Column) -> Column:
-    """Regex finding a lower-cased name as a whole phrase, bounded by non-alphanumerics."""
-    return F.concat(F.lit(r"(^|[^\p{L}\p{Nd}])\Q"), F.lower(name), F.lit(r"\E($|[^\p{L}\p{Nd}])"))
+def phrase_pattern(names: Column) -> Column:
+    """One regex finding any of the lower-cased names as a whole phrase, bounded by non-alphanumerics."""
+    quoted = F.transform(names, lambda n: F.concat(F.lit(r"\Q"), F.lower(n), F.lit(r"\E")))
+    return F.concat(F.lit(r"(^|[^\p{L}\p{Nd}])("), F.array_join(quoted, "|"), F.lit(r")($|[^\p{L}\p{Nd}])"))
 
 
 def keyword_matches(tweets: DataFrame, plan: DataFrame, games: DataFrame, teams: DataFrame, language: str = "en",
@@ -132,12 +133,12 @@ def keyword_matches(tweets: DataFrame, plan: DataFrame, games: DataFrame, teams:
     )
     days = names.select(
         "game_id", "names", F.explode(F.sequence("since", "until")).alias("day")
-    ).withColumn("patterns", F.transform("names", phrase_pattern)).drop("names")
+    ).withColumn("pattern", phrase_pattern(F.col("names"))).drop("names")
     tw = tweets_utc(tweets.where(F.col("language") == language), offsets).where(F.col("created_utc").isNotNull())
     tw = tw.select(F.col("id").alias("tweet_id"), "created_utc", "tweet", F.to_date("created_utc").alias("day"))
     j = tw.join(sized_broadcast(days), ["day"])
     text = F.lower(F.coalesce(F.col("tweet"), F.lit("")))
-    return j.where(F.exists("patterns", lambda p: F.regexp_like(text, p))).select(
+    return j.where(F.regexp_like(text, F.col("pattern"))).select(
         "game_id", "tweet_id", "created_utc", "tweet"
     )
 
