@@ -1,4 +1,4 @@
-"""Reference statements for the named queries, in DuckDB SQL over the raw tables.
+"""Plain-SQL statements of the named queries, in DuckDB SQL over the raw tables.
 
 Each statement restates what a query returns in its plainest form (explicit
 window expansion, correlated EXISTS, per-row subqueries), independent of the

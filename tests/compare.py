@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a DuckDB reference statement over the same raw tables."""
+"""Comparison of a Spark result with a DuckDB statement over the same raw tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every query with a reference statement returns exactly the statement's rows."""
+"""Every query with a SQL statement returns exactly the statement's rows."""
 
 import os
 
