@@ -32,11 +32,22 @@ def post_seconds(posts: DataFrame, lexicons: Mapping[str, Iterable[str]] | None
     return p.groupBy("game_id", "t").agg(*aggs)
 
 
-def windowed_posts(posts: DataFrame, size: int = 60, step: int = 1) -> DataFrame:
-    """Every post once per hopping window containing it: starts on the step grid with t - size <= s <= t."""
+def windowed_posts(posts: DataFrame, size: int = 60, step: int = 1, align: str = "grid") -> DataFrame:
+    """Every post once per hopping window containing it, windows closed at both ends.
+
+    ``align='grid'`` puts starts on multiples of ``step`` with t - size <= s <= t;
+    ``align='post'`` anchors them to the post itself: t - size, t - size + step, ...
+    up to t.  Both agree at step 1.
+    """
     t = F.unix_seconds("created_utc")
-    lo = F.ceil((t - size) / F.lit(step)) * step
-    hi = F.floor(t / F.lit(step)) * step
+    if align == "post":
+        lo = t - size
+        hi = t
+    elif align == "grid":
+        lo = F.ceil((t - size) / F.lit(step)) * step
+        hi = F.floor(t / F.lit(step)) * step
+    else:
+        raise ValueError("align is 'grid' or 'post'")
     return posts.select(
         *POST_COLUMNS,
         t.alias("created_unix"),

@@ -49,19 +49,50 @@ def drop_tombstones(df: DataFrame, col: str = "selftext") -> DataFrame:
     return df.where(F.col(col).isNotNull() & ~F.col(col).isin("[removed]", "[deleted]"))
 
 
+def _no_match(col: str, test):
+    return lambda: F.col(col).isNull() | ~F.exists(col, test)
+
+
+# Optional per-channel rule columns of the channel table, each a condition on the thread.
+OPTIONAL_RULES = {
+    "title_excludes": _no_match("title_excludes", lambda w: F.contains(F.col("title"), w)),
+    "title_contains": lambda: F.col("title_contains").isNull()
+    | F.forall("title_contains", lambda w: F.contains(F.col("title"), w)),
+    "title_suffix_excludes": _no_match("title_suffix_excludes", lambda w: F.endswith(F.col("title"), w)),
+    "author_prefixes": lambda: F.col("author_prefixes").isNull()
+    | F.exists("author_prefixes", lambda p: F.startswith(F.col("author"), p)),
+    "excluded_flairs": lambda: F.col("excluded_flairs").isNull()
+    | (F.col("link_flair_text").isNotNull() & ~F.array_contains("excluded_flairs", F.col("link_flair_text"))),
+    "min_comments": lambda: F.col("min_comments").isNull() | (F.col("num_comments") >= F.col("min_comments")),
+    "skip_text_check": lambda: F.lit(True),
+}
+
+
 def game_threads(submissions: DataFrame, channels: DataFrame,
                  denylist: Iterable[tuple[str, str]] = ()) -> DataFrame:
     """Live game threads of the followed channels, all channel rules in one pass.
 
     A thread's title starts with one of its channel's prefixes; when the channel
     lists flairs, the thread's flair equals one; its text is not removed.
-    ``denylist`` holds (channel, id) pairs to leave out.
+    ``denylist`` holds (channel, id) pairs to leave out.  A channel table may
+    carry further rule columns (see ``OPTIONAL_RULES``): words the title must
+    lack or contain, title endings to reject, author prefixes, rejected flairs,
+    a minimum comment count, and a flag to skip the removed-text check.  A
+    null in such a column means the rule does not apply to that channel.
     """
-    ch = F.broadcast(channels.select("channel", "thread_prefixes", "thread_flairs"))
+    extra = [c for c in OPTIONAL_RULES if c in channels.columns]
+    ch = F.broadcast(channels.select("channel", "thread_prefixes", "thread_flairs", *extra))
     s = submissions.join(ch, submissions["subreddit"] == ch["channel"])
     prefix_ok = F.exists("thread_prefixes", lambda p: F.startswith(F.col("title"), p))
     flair_ok = F.col("thread_flairs").isNull() | F.array_contains("thread_flairs", F.col("link_flair_text"))
-    s = drop_tombstones(s.where(prefix_ok & F.coalesce(flair_ok, F.lit(False))))
+    ok = prefix_ok & F.coalesce(flair_ok, F.lit(False))
+    for rule in extra:
+        ok = ok & F.coalesce(OPTIONAL_RULES[rule](), F.lit(False))
+    s = s.where(ok)
+    keep_text = F.col("selftext").isNotNull() & ~F.col("selftext").isin("[removed]", "[deleted]")
+    if "skip_text_check" in channels.columns:
+        keep_text = F.coalesce(F.col("skip_text_check"), F.lit(False)) | keep_text
+    s = s.where(keep_text)
     pairs = list(denylist)
     if pairs:
         spark = submissions.sparkSession

@@ -142,3 +142,41 @@ def test_team_document(spark, tmp_path):
     (tmp_path / "teams.json").write_text(json.dumps(doc, indent=2))
     rows = sorted(tuple(r) for r in read_team_document(spark, str(tmp_path)).collect())
     assert rows == [(1, "Alpha Ones", "Ones", "ALP"), (2, "Beta Twos", "Twos", "BET")]
+
+
+def test_optional_thread_rules(spark):
+    from burstline.schemas import SUBMISSIONS
+    base = {c.name: None for c in SUBMISSIONS.fields}
+
+    def sub(**kw):
+        row = {**base, "selftext": "", "num_comments": 5, "author": "bot", "link_flair_text": "GDT"}
+        row.update(kw)
+        return tuple(row[c.name] for c in SUBMISSIONS.fields)
+
+    # Made-up thread titles and channel names for the test.
+    subs = spark.createDataFrame([
+        sub(id="1", subreddit="a", title="GDT: x"),
+        sub(id="2", subreddit="a", title="GDT: x Lottery"),
+        sub(id="3", subreddit="b", title="GDT: y", author="modsbot", num_comments=0),
+        sub(id="4", subreddit="b", title="GDT: y", author="modsbot", selftext="[deleted]"),
+        sub(id="5", subreddit="b", title="GDT: y", author="other"),
+    ], SUBMISSIONS)
+    channels = spark.createDataFrame([
+        ("a", 1, 0, ["GDT:"], None, ["Lottery"], None, None, None),
+        ("b", 2, 0, ["GDT:"], None, None, ["mods"], 1, True),
+    ], "channel string, team_id long, day_shift_seconds long, thread_prefixes array<string>, "
+       "thread_flairs array<string>, title_excludes array<string>, author_prefixes array<string>, "
+       "min_comments long, skip_text_check boolean")
+    assert sorted(r.id for r in forum.game_threads(subs, channels).collect()) == ["1", "4"]
+
+
+def test_post_anchored_windows(spark):
+    from burstline.operators import detect
+    posts = spark.createDataFrame([("g", ts(1001))], "game_id string, created_utc timestamp")
+    for c, t in [("body", "string"), ("home_team_name", "string"), ("away_team_name", "string"),
+                 ("subreddit", "string"), ("comment_id", "string"), ("recent_goal", "int"),
+                 ("recent_penalty", "int"), ("gname", "string"), ("date", "date")]:
+        posts = posts.withColumn(c, F.lit(None).cast(t))
+    grid = sorted(r.in_window_starting_at for r in detect.windowed_posts(posts, 60, 5).collect())
+    anchored = sorted(r.in_window_starting_at for r in detect.windowed_posts(posts, 60, 5, "post").collect())
+    assert grid == list(range(945, 1001, 5)) and anchored == list(range(941, 1002, 5))
