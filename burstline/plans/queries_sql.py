@@ -379,6 +379,10 @@ WHERE tw.language = 'en' AND tw.created_utc IS NOT NULL
         '(^|[^\p{L}\p{Nd}])\Q' || n || '\E($|[^\p{L}\p{Nd}])'))) > 0
 """
 
+WINDOWED_POSTS_SQL = compose(
+    "SELECT f.*, CAST(epoch(f.created_utc) AS BIGINT) AS created_unix, 60 AS window_size, 1 AS step_size, "
+    "unnest(range(CAST(epoch(f.created_utc) AS BIGINT) - 60, CAST(epoch(f.created_utc) AS BIGINT) + 1)) "
+    "AS in_window_starting_at FROM forum_posts f", _FORUM)
 REGULAR_SEASON_GAMES_SQL = compose("SELECT * FROM games WHERE substr(game_id, 5, 2) = '02'", ["games"])
 TWEET_SEARCH_PLAN_SQL = compose("SELECT game_id, keywords, since, until, file_stem FROM plan", ["games", "plan"])
 PENDING_SEARCHES_SQL = compose(
@@ -547,6 +551,7 @@ ORACLES: dict[str, str] = {
     "game_post_volume": GAME_POST_VOLUME_SQL,
     "regular_season_games": REGULAR_SEASON_GAMES_SQL,
     "thread_comments": THREAD_COMMENTS_SQL,
+    "windowed_posts": WINDOWED_POSTS_SQL,
     "comment_upsert": COMMENT_UPSERT_SQL,
     "timeline_comparison": TIMELINE_COMPARISON_SQL,
     "scores_by_source": SCORES_BY_SOURCE_SQL,
