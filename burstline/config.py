@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -90,21 +89,17 @@ class Defaults:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written stage tables.
 
-    It comes from the session's ``spark.checkpoint.dir``.  A local session
-    without that setting gets a fresh temporary folder; a cluster session
-    without it is an error, since a machine-local folder is not shared.
+    It comes from the session's ``spark.checkpoint.dir``.  A session without
+    that setting gets a folder on its default Hadoop filesystem, which all
+    executors of a cluster reach; a local session's default filesystem is the
+    local disk.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="burstline-")
+        path = spark._jvm.org.apache.hadoop.fs.Path("/tmp/burstline")
+        root = str(path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path))
         spark.sparkContext.setCheckpointDir(root)
-        return root
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
+    return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
