@@ -82,7 +82,7 @@ def join_hashes(h: np.ndarray, k: int) -> np.ndarray:
     return mix(out)
 
 
-def slices(sizes: Sequence[int], limit: int = 2 << 20) -> Iterator[tuple[int, int]]:
+def slices(sizes: Sequence[int], limit: int = 1 << 19) -> Iterator[tuple[int, int]]:
     """Ranges of neighbouring rows of about ``limit`` characters, one row at least, to bound memory."""
     at = total = 0
     for i, n in enumerate(sizes):
@@ -94,7 +94,7 @@ def slices(sizes: Sequence[int], limit: int = 2 << 20) -> Iterator[tuple[int, in
         yield at, len(sizes)
 
 
-def text_slices(texts: Sequence[str | None], limit: int = 2 << 20) -> Iterator[tuple[int, list[str | None]]]:
+def text_slices(texts: Sequence[str | None], limit: int = 1 << 19) -> Iterator[tuple[int, list[str | None]]]:
     """The texts in bounded runs, each with the index of its first."""
     for a, b in slices([len(t) if t is not None else 0 for t in texts], limit):
         yield a, list(texts[a:b])
