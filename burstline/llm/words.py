@@ -61,6 +61,12 @@ class Scan:
         """Hash of the k words from each word on; those running over a text's end are meaningless."""
         return join_hashes(self.hash, k)
 
+    def runs(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """One hash for all the words of each range, order included."""
+        up, down = _up_to(len(self.hash) + 1)
+        total = np.append(np.uint64(0), np.cumsum(self.hash * up[: len(self.hash)], dtype=np.uint64))
+        return mix((total[end] - total[begin]) * down[begin])
+
     def shingles(self, k: int) -> Iterator[np.ndarray]:
         """For each text its k-word shingle hashes in order; a shorter text's whole sequence is its one shingle."""
         grams = self.grams(k)
