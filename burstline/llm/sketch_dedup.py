@@ -57,10 +57,8 @@ def registers(shingles: np.ndarray, cfg: SketchConfig) -> np.ndarray:
     flip = rng.integers(0, 2**63, cfg.registers, dtype=np.uint64)
     odd = rng.integers(0, 2**63, cfg.registers, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     low = np.full(cfg.registers, np.iinfo(np.uint64).max)
-    for at in range(0, len(shingles), 2048):
-        part = shingles[at : at + 2048]
-        for r in range(cfg.registers):
-            low[r] = min(low[r], ((part ^ flip[r]) * odd[r]).min())
+    for at in range(0, len(shingles), 512):
+        low = np.minimum(low, ((shingles[None, at : at + 512] ^ flip[:, None]) * odd[:, None]).min(1))
     # The exponential value falls with the uniform one's complement, so the smallest hash gives the smallest value.
     smallest = -np.log1p(-(low.astype(np.float64) + 0.5) / 2.0**64) / cfg.rate
     return np.clip(np.floor(1 - np.log(smallest) / np.log(cfg.base)), 0, cfg.levels + 1).astype(np.uint16)
@@ -151,11 +149,28 @@ def _relabel(labels: DataFrame, links: DataFrame) -> DataFrame:
         .select("rep", F.coalesce("to", "component").alias("component")), "labels")
 
 
+def _linkable(members: DataFrame, sets: DataFrame, cfg: SketchConfig) -> DataFrame:
+    """Members (key, rep, own) that can be linked with some other member of their band.
+
+    ``own`` is the share of a set's shingles that no other candidate has.  They
+    bound what it shares with anything, so a copy with too many changes is
+    known to be alone without a comparison, however large its group.
+    """
+    shingles = sets.select("rep", F.explode("shingles").alias("s")).groupBy("s").agg(F.count("*").alias("n"), F.min("rep").alias("rep"))
+    own = shingles.where("n = 1").groupBy("rep").agg(F.count("*").alias("own"))
+    sizes = stored(sets.select("rep", "n_shingles").join(own, "rep", "left").fillna(0, ["own"]), "sizes")
+    sized = members.join(sizes, "rep")
+    least = sized.groupBy("key").agg(F.min("n_shingles").alias("least"))
+    enough = (F.col("n_shingles") - F.col("own")) * (100 + cfg.percent) >= cfg.percent * (F.col("n_shingles") + F.col("least"))
+    return sized.join(least, "key").where(enough).select("key", "rep", (F.col("own") / F.col("n_shingles")).alias("own"))
+
+
 def _link(members: DataFrame, sets: DataFrame, cfg: SketchConfig) -> DataFrame:
-    """Labels (rep, component) of all members (key, rep) of shared bands.
+    """Labels (rep, component) of the members (key, rep, own) of shared bands.
 
     Pivots of a band are compared with the members that are not yet in their
-    component, twice as many pivots in each pass, so a large group of copies costs a
+    component, twice as many pivots in each pass.  The first are those with the fewest shingles of
+    their own, the likeliest origins of the others, so a large group of copies costs a
     few comparisons per member.  It ends when no band holds an untested pair
     of different components, thus no link between two components is missed.
     """
@@ -172,7 +187,7 @@ def _link(members: DataFrame, sets: DataFrame, cfg: SketchConfig) -> DataFrame:
             return labels
         now = stored(now.join(open_keys.select("key"), "key"), "members")
         last = untested <= 4 * total
-        order = Window.partitionBy("key").orderBy(F.xxhash64("rep", F.lit(pivots)), "rep")
+        order = Window.partitionBy("key").orderBy("own", "rep")
         chosen = now if last else now.withColumn("r", F.row_number().over(order)).where(F.col("r") <= pivots)
         chosen = chosen.select("key", F.col("rep").alias("p"), F.col("component").alias("of"))
         pairs = (now.join(chosen, "key").where("component <> of")
@@ -180,7 +195,7 @@ def _link(members: DataFrame, sets: DataFrame, cfg: SketchConfig) -> DataFrame:
         labels = _relabel(labels, stored(_confirmed(pairs, sets, cfg), "confirmed"))
         if last:
             return labels
-        members = stored(now.select("key", "rep").join(chosen.select("key", F.col("p").alias("rep")), ["key", "rep"],
+        members = stored(now.select("key", "rep", "own").join(chosen.select("key", F.col("p").alias("rep")), ["key", "rep"],
                                                        "left_anti"), "members")
         pivots *= 2
 
@@ -205,7 +220,7 @@ def near_duplicates(docs: DataFrame, cfg: SketchConfig = SketchConfig()) -> Data
     wanted = stored(members.select(F.col("rep").alias("doc_id")).distinct(), "wanted")
     sets = shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), cfg).dropDuplicates(["doc_id"])
     sets = stored(sets.withColumnRenamed("doc_id", "rep").join(classes.select("rep", "n_shingles", "registers"), "rep"), "sets")
-    labels = _link(members, sets, cfg)
+    labels = _link(stored(_linkable(members, sets, cfg), "linkable"), sets, cfg)
     named = classes.select("set_key", "n_shingles", "rep").join(labels, "rep", "left").select(
         "set_key", "n_shingles", F.coalesce("component", "rep").alias("component_id"))
     return (
