@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from burstline.config import DAY_ZONE
 
 _INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
+# Epoch seconds of the years 1 to 9999, which timestamps can hold.
+_SECONDS = (-62135596800, 253402300799)
 _ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
 
 
 def epoch_text_seconds(col: Column | str) -> Column:
-    """Whole epoch seconds from text holding a base-10 integer; anything else is null."""
+    """Whole epoch seconds from text holding a base-10 integer; anything else, or a time outside years 1 to 9999, is null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_extract(c, _INTEGER_TEXT, 1).try_cast("bigint")
+    value = F.regexp_extract(c, _INTEGER_TEXT, 1).try_cast("bigint")
+    return F.when(value.between(*_SECONDS), value)
 
 
 def is_epoch_text(col: Column | str) -> Column:

@@ -144,7 +144,8 @@ def keyword_matches(tweets: DataFrame, plan: DataFrame, games: DataFrame, teams:
 
 
 def keyword_matched_tweets(matches: DataFrame) -> DataFrame:
-    return matches.select("game_id", "tweet_id", "created_utc").distinct()
+    """One row per game and tweet id; a tweet crawled with different times keeps the earliest."""
+    return matches.groupBy("game_id", "tweet_id").agg(F.min("created_utc").alias("created_utc"))
 
 
 def archive_tweet_posts(matches: DataFrame, games: DataFrame, plays: DataFrame, zone: str = DAY_ZONE) -> DataFrame:

@@ -106,7 +106,8 @@ class Chain:
 
     # detection
     def seconds(self, source: str = "forum") -> DataFrame:
-        return self._m(("seconds", source), lambda: detect.post_seconds(self.posts(source), LEXICONS))
+        return self._m(("seconds", source), lambda: detect.post_seconds(
+            self.posts(source), LEXICONS | {"goal": self.detector.lexicon}))
 
     def bursts(self, source: str = "forum") -> DataFrame:
         return self._m(("bursts", source), lambda: detect.burst_windows(self.seconds(source), self.detector))

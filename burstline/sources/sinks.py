@@ -2,12 +2,14 @@
 
 Partitioned sinks use dynamic partition overwrite, so a rerun replaces exactly
 the partitions it writes and never duplicates rows.  Rows are clustered by the
-partition keys first, so each task writes few files.
+partition keys first, so each task writes few files; Spark splits a large key
+over several tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -19,7 +21,7 @@ def write_partitioned(df: DataFrame, path: str, keys: list[str] | tuple[str, ...
     """Parquet partitioned by ``keys``; a rerun replaces only the partitions it writes."""
     keys = list(keys)
     (
-        df.repartition(*keys)
+        df.hint("rebalance", *(F.col(k) for k in keys))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
