@@ -31,7 +31,9 @@ class SketchConfig:
     4,000 times, at 0.85 once in 130,000.  ``base`` spaces the registers'
     exponents, ``rate`` and ``levels`` place and end their range.  ``slack`` is
     how far (in similarity) below the least one an estimate may lie before the pair
-    is dropped unconfirmed: six standard errors.
+    is dropped unconfirmed: six standard errors.  ``small``: most members of a
+    band that are all compared with each other at once.  ``rare``: a shingle of so many
+    candidates at most leads to them directly.
     """
 
     words: int = 5
@@ -42,6 +44,8 @@ class SketchConfig:
     rate: float = 20.0
     levels: int = 65534
     slack: float = 0.3
+    small: int = 8
+    rare: int = 16
 
     @property
     def registers(self) -> int:
@@ -149,55 +153,77 @@ def _relabel(labels: DataFrame, links: DataFrame) -> DataFrame:
         .select("rep", F.coalesce("to", "component").alias("component")), "labels")
 
 
-def _linkable(members: DataFrame, sets: DataFrame, cfg: SketchConfig) -> DataFrame:
-    """Members (key, rep, own) that can be linked with some other member of their band.
+def _linkable(members: DataFrame, sets: DataFrame, cfg: SketchConfig) -> tuple[DataFrame, DataFrame]:
+    """Members (key, rep, own) to compare within their bands, and pairs (a, b) to compare besides.
 
-    ``own`` is the share of a set's shingles that no other candidate has.  They
-    bound what it shares with anything, so a copy with too many changes is
-    known to be alone without a comparison, however large its group.
+    Shingles that few candidates have bound what two sets share.  A member whose
+    other shingles are too few for a link can only be linked with a set that has
+    some of its rare ones, so in large bands those sets are looked up by rare
+    shingle and the member is left out of the band.  ``own`` is the share of a
+    set's shingles that no other candidate has; they can't be shared at all.
     """
-    shingles = sets.select("rep", F.explode("shingles").alias("s")).groupBy("s").agg(F.count("*").alias("n"), F.min("rep").alias("rep"))
-    own = shingles.where("n = 1").groupBy("rep").agg(F.count("*").alias("own"))
-    sizes = stored(sets.select("rep", "n_shingles").join(own, "rep", "left").fillna(0, ["own"]), "sizes")
+    shingles = sets.select("rep", F.explode("shingles").alias("s"))
+    few = stored(shingles.groupBy("s").agg(F.count("*").alias("n"), F.min("rep").alias("rep")).where(F.col("n") <= cfg.rare), "rare-shingles")
+    own = few.where("n = 1").groupBy("rep").agg(F.count("*").alias("own"))
+    shared = stored(shingles.join(few.where("n > 1").select("s"), "s"), "shared-shingles")
+    rare = shared.groupBy("rep").agg(F.count("*").alias("rare"))
+    sizes = sets.select("rep", "n_shingles").join(own, "rep", "left").join(rare, "rep", "left").fillna(0, ["own", "rare"])
+    sizes = stored(sizes.withColumn("common", F.col("n_shingles") - F.col("own") - F.col("rare")), "sizes")
     sized = members.join(sizes, "rep")
-    least = sized.groupBy("key").agg(F.min("n_shingles").alias("least"))
-    enough = (F.col("n_shingles") - F.col("own")) * (100 + cfg.percent) >= cfg.percent * (F.col("n_shingles") + F.col("least"))
-    return sized.join(least, "key").where(enough).select("key", "rep", (F.col("own") / F.col("n_shingles")).alias("own"))
+    bands = sized.groupBy("key").agg(F.min("n_shingles").alias("least"), F.count("*").alias("size"))
+    enough = lambda most, other: most * (100 + cfg.percent) >= cfg.percent * (F.col("n_shingles") + other)
+    sized = stored(
+        sized.join(bands, "key").where(enough(F.col("n_shingles") - F.col("own"), F.col("least")))
+        .select("key", "rep", (F.col("own") / F.col("n_shingles")).alias("own"),
+                ((F.col("size") <= cfg.small) | enough(F.col("common"), F.col("least"))).alias("within"),
+                (F.col("size") > cfg.small).alias("large")), "linkable")
+    apart = sized.where("not within").select("rep").distinct().join(sizes, "rep")
+    others = shared.join(sized.where("large").select("rep").distinct(), "rep")
+    found = (
+        shared.join(apart, "rep").select("s", "rep", "n_shingles", "common")
+        .join(others.select("s", F.col("rep").alias("other")), "s").where("rep <> other")
+        .groupBy("rep", "other", "n_shingles", "common").agg(F.count("*").alias("both"))
+        .join(sizes.select(F.col("rep").alias("other"), F.col("n_shingles").alias("n_other")), "other")
+        .where(enough(F.col("common") + F.col("both"), F.col("n_other")))
+    )
+    pairs = found.select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b")).distinct()
+    return sized.where("within").select("key", "rep", "own"), pairs
 
 
-def _link(members: DataFrame, sets: DataFrame, cfg: SketchConfig) -> DataFrame:
-    """Labels (rep, component) of the members (key, rep, own) of shared bands.
+def _link(members: DataFrame, besides: DataFrame, sets: DataFrame, cfg: SketchConfig) -> DataFrame:
+    """Labels (rep, component) of all ``sets``, from the members (key, rep, own) of shared bands and the pairs ``besides``.
 
-    Pivots of a band are compared with the members that are not yet in their
-    component, twice as many pivots in each pass.  The first are those with the fewest shingles of
+    A band with few untested pairs a member has them all compared.  In others pivots are compared with the members
+    that are not yet in their component; both limits grow fourfold with each pass.  The first are those with the fewest shingles of
     their own, the likeliest origins of the others, so a large group of copies costs a
     few comparisons per member.  It ends when no band holds an untested pair
     of different components, thus no link between two components is missed.
     """
-    labels = stored(members.select("rep", F.col("rep").alias("component")).distinct(), "labels")
+    labels = stored(sets.select("rep", F.col("rep").alias("component")), "labels")
     pivots = 1
     while True:
         now = members.join(labels, "rep")
         groups = now.groupBy("key", "component").count().groupBy("key")
         open_keys = groups.agg(F.count("*").alias("parts"), F.sum("count").alias("n"),
                                F.sum(F.col("count") * F.col("count")).alias("within")).where("parts > 1")
-        open_keys = stored(open_keys, "open")
-        total, untested = open_keys.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
-        if not total:
+        whole = F.col("n") * F.col("n") - F.col("within") <= F.col("n") * cfg.small * pivots
+        open_keys = stored(open_keys.select("key", whole.alias("whole")), "open")
+        total, unfinished = open_keys.agg(F.count("*"), F.count_if(~F.col("whole"))).first()
+        if not total and pivots > 1:
             return labels
-        now = stored(now.join(open_keys.select("key"), "key"), "members")
-        last = untested <= 4 * total
+        now = stored(now.join(open_keys, "key"), "members")
         order = Window.partitionBy("key").orderBy("own", "rep")
-        chosen = now if last else now.withColumn("r", F.row_number().over(order)).where(F.col("r") <= pivots)
+        chosen = now.withColumn("r", F.row_number().over(order)).where(F.col("whole") | (F.col("r") <= pivots))
         chosen = chosen.select("key", F.col("rep").alias("p"), F.col("component").alias("of"))
-        pairs = (now.join(chosen, "key").where("component <> of")
-                 .select(F.least("rep", "p").alias("a"), F.greatest("rep", "p").alias("b")).distinct())
+        pairs = now.join(chosen, "key").where("component <> of").select(F.least("rep", "p").alias("a"), F.greatest("rep", "p").alias("b"))
+        pairs = (pairs.union(besides) if pivots == 1 else pairs).distinct()
         labels = _relabel(labels, stored(_confirmed(pairs, sets, cfg), "confirmed"))
-        if last:
+        if not unfinished:
             return labels
-        members = stored(now.select("key", "rep", "own").join(chosen.select("key", F.col("p").alias("rep")), ["key", "rep"],
-                                                       "left_anti"), "members")
-        pivots *= 2
+        members = now.where("not whole").select("key", "rep", "own").join(
+            chosen.select("key", F.col("p").alias("rep")), ["key", "rep"], "left_anti")
+        members = stored(members, "members")
+        pivots *= 4
 
 
 def near_duplicates(docs: DataFrame, cfg: SketchConfig = SketchConfig()) -> DataFrame:
@@ -220,7 +246,7 @@ def near_duplicates(docs: DataFrame, cfg: SketchConfig = SketchConfig()) -> Data
     wanted = stored(members.select(F.col("rep").alias("doc_id")).distinct(), "wanted")
     sets = shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), cfg).dropDuplicates(["doc_id"])
     sets = stored(sets.withColumnRenamed("doc_id", "rep").join(classes.select("rep", "n_shingles", "registers"), "rep"), "sets")
-    labels = _link(stored(_linkable(members, sets, cfg), "linkable"), sets, cfg)
+    labels = _link(*_linkable(members, sets, cfg), sets, cfg)
     named = classes.select("set_key", "n_shingles", "rep").join(labels, "rep", "left").select(
         "set_key", "n_shingles", F.coalesce("component", "rep").alias("component_id"))
     return (
