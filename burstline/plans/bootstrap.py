@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstline.config import GOAL_WORDS, DetectorConfig, work_dir
+from burstline.config import GOAL_WORDS, DetectorConfig
 from burstline.operators import detect, evaluate, lexicon
 from burstline.plans.chain import Chain
-from burstline.schemas import POSTS
+from burstline.sources.scratch import stored
 
 
 def _score(c: Chain, words: tuple[str, ...]) -> tuple[int, float, float]:
@@ -27,7 +29,7 @@ def _f1(p, r) -> float:
     return 2 * p * r / (p + r)
 
 
-def grow_lexicon(spark: SparkSession, data_dir: str, rounds: int = 4, per_round: int = 5) -> DataFrame:
+def grow_lexicon(spark: SparkSession, data_dir: str, per_round: int = 5) -> DataFrame:
     """Each round mines the tokens of burst documents just after goals with the highest lift
     over all burst documents (weighted by their frequency near goals), adds up to
     ``per_round`` new ones and reruns detection; growth stops when the F1 of mean
@@ -35,10 +37,8 @@ def grow_lexicon(spark: SparkSession, data_dir: str, rounds: int = 4, per_round:
     driver per round; the posts are written once and read back by every round.
     """
     c = Chain(spark, data_dir)
-    path = work_dir(spark, "lexicon_bootstrap") + "/forum_posts"
-    c.forum_posts.write.mode("overwrite").parquet(path)
-    c.use("forum_posts", spark.read.schema(POSTS).parquet(path))
-    scores = lexicon.term_scores(c.forum_posts, c.bursts("forum"), c.goal_lists, c.detector.size)
+    c.use("forum_posts", stored(c.forum_posts, "forum-posts"))
+    scores = stored(lexicon.term_scores(c.forum_posts, c.bursts("forum"), c.goal_lists, c.detector.size), "term-scores")
     is_near = F.col("near_goal").isNotNull()
     per_token = scores.groupBy("token").agg(
         F.sum(F.when(is_near, F.col("tf"))).alias("near_tf"), F.sum("tf").alias("all_tf"),
@@ -46,13 +46,13 @@ def grow_lexicon(spark: SparkSession, data_dir: str, rounds: int = 4, per_round:
     )
     totals = scores.agg(F.sum(F.when(is_near, F.col("tf"))).alias("n"), F.sum("tf").alias("a"))
     lift = (F.col("near_tf") / totals.select("n").scalar()) / (F.col("all_tf") / totals.select("a").scalar())
-    near = per_token.where(F.col("near_docs") >= 3).withColumn("weight", lift * F.log1p("near_tf"))
+    near = stored(per_token.where(F.col("near_docs") >= 3).withColumn("weight", lift * F.log1p("near_tf")), "near-tokens")
     words = tuple(GOAL_WORDS)
     history = []
     games, p, r = _score(c, words)
     history.append((0, list(words), [], games, p, r))
     best = _f1(p, r)
-    for k in range(1, rounds + 1):
+    for k in count(1):
         known = F.array(*[F.lit(w) for w in words])
         fresh = near.where(~F.array_contains(known, F.col("token")) & F.col("token").rlike(r"^\p{L}+$"))
         added = [row.token for row in fresh.orderBy(F.desc("weight"), "token").limit(per_round).collect()]

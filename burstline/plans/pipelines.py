@@ -1,8 +1,8 @@
 """End-to-end jobs that write every stage and read it back.
 
-Each stage is written with overwrite semantics (dynamic partition overwrite
-where partitioned) and the next stage reads the written table, which cuts the
-lineage and lets a stopped run be repeated without duplicating anything.
+Each stage is written and the next one reads the written table, which cuts the
+lineage.  Every run takes a new folder, so runs over the same or other inputs
+never mix; an output folder that is given belongs to one data folder.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from burstline.config import work_dir
 from burstline.operators import evaluate
 from burstline.plans.chain import Chain
 from burstline.schemas import POSTS
+from burstline.sources.scratch import fresh_dir
 from burstline.sources.sinks import write_parquet, write_partitioned
 
 
@@ -44,7 +44,7 @@ def _detection_tail(spark: SparkSession, c: Chain, posts: DataFrame, out: str, s
 
 def forum_goal_detection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole forum chain from raw dumps to per-game goal detection scores, every stage written."""
-    out = out_dir or work_dir(spark, "forum_goal_detection")
+    out = out_dir or fresh_dir(spark, "forum-goal-detection")
     c = Chain(spark, data_dir)
     games = _stage(spark, c.games, os.path.join(out, "games"))
     plays = _stage(spark, c.plays, os.path.join(out, "plays"), ["game_date", "game_id"], schema=c.plays.schema)
@@ -57,7 +57,7 @@ def forum_goal_detection(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def tweet_goal_detection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole tweet chain from landed tweet files to per-game goal detection scores, every stage written."""
-    out = out_dir or work_dir(spark, "tweet_goal_detection")
+    out = out_dir or fresh_dir(spark, "tweet-goal-detection")
     c = Chain(spark, data_dir)
     games = _stage(spark, c.games, os.path.join(out, "games"))
     plays = _stage(spark, c.plays, os.path.join(out, "plays"), ["game_date", "game_id"], schema=c.plays.schema)

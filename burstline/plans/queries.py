@@ -351,8 +351,8 @@ def burst_event_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn.burst_event_classifier(terms, learn.burst_labels(docs, c.plays))
 
 
-def lexicon_bootstrap(spark: SparkSession, data_dir: str, rounds: int = 4, per_round: int = 5) -> DataFrame:
+def lexicon_bootstrap(spark: SparkSession, data_dir: str, per_round: int = 5) -> DataFrame:
     """Grow the goal word list in rounds while detection scores improve; one row per round."""
     from burstline.plans.bootstrap import grow_lexicon
 
-    return grow_lexicon(spark, data_dir, rounds, per_round)
+    return grow_lexicon(spark, data_dir, per_round)

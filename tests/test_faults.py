@@ -1,10 +1,13 @@
 """Rows and settings that once gave wrong results."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from burstline.config import DetectorConfig
 from burstline.functions.timefn import epoch_text_seconds
 from burstline.operators.tweets import keyword_matched_tweets
+from burstline.plans import pipelines, queries
 from burstline.plans.chain import Chain
 from burstline.sources.sinks import write_partitioned
 
@@ -32,3 +35,17 @@ def test_partitioned_write_replaces_only_its_partitions(spark, tmp_path):
     write_partitioned(spark.createDataFrame([(3, "b")], "v int, k string"), path, ["k"])
     write_partitioned(spark.createDataFrame([(4, "a")], "v int, k string"), path, ["k"])
     assert sorted(map(tuple, spark.read.parquet(path).select("v", "k").collect())) == [(3, "b"), (4, "a")]
+
+
+def test_end_to_end_runs_over_different_inputs_do_not_mix(spark):
+    folder = os.environ["TEST_DATA_DIR"]
+    pipelines.forum_goal_detection(spark, f"{folder}/sf0.01")
+    got = pipelines.forum_goal_detection(spark, f"{folder}/sf0.001").collect()
+    assert sorted(got) == sorted(queries.prediction_scores(spark, f"{folder}/sf0.001").collect())
+
+
+def test_word_list_grows_until_scores_stop_improving(spark):
+    rows = queries.lexicon_bootstrap(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001").orderBy("round").collect()
+    f1 = [2 * r.mean_precision * r.mean_recall / (r.mean_precision + r.mean_recall) if r.mean_precision and r.mean_recall else 0 for r in rows]
+    assert [r.round for r in rows] == list(range(len(rows)))
+    assert all(a < b for a, b in zip(f1[:-1], f1[1:-1]))
