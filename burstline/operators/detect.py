@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from burstline.config import DetectorConfig
@@ -77,18 +77,29 @@ def burst_windows(seconds: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFram
     [s, s + size]; each is listed once, from the gap after the previous
     occupied second.
     """
+    return _bursts(seconds, cfg, {})
+
+
+def _bursts(seconds: DataFrame, cfg: DetectorConfig, at_middle: Mapping[str, str], sizes: Iterable[int] = ()) -> DataFrame:
+    """Burst windows; for the given sizes also sums of columns of ``seconds`` at the midpoint.
+
+    ``at_middle`` maps the name of each sum to its column.  Every occupied second is a
+    row of the window node, so the sums are further range frames and need no join.
+    """
     outer = max(cfg.size, max(cfg.sizes))
     by_t = Window.partitionBy("game_id").orderBy("t")
-    with_prev = seconds.select("game_id", "t", "n", F.lag("t").over(by_t).alias("_prev"))
+    counts = list(dict.fromkeys(["n", *at_middle.values()]))
+    with_prev = seconds.select("game_id", "t", *counts, F.lag("t").over(by_t).alias("_prev"))
     lo = F.greatest(F.col("t") - outer, F.coalesce(F.col("_prev") + 1, F.col("t") - outer))
-    starts = with_prev.select("game_id", "t", "n", F.explode(F.sequence(lo, F.col("t"))).alias("s"))
-    starts = starts.select("game_id", "s", F.when(F.col("s") == F.col("t"), F.col("n")).otherwise(0).alias("c"))
+    starts = with_prev.select("game_id", "t", *counts, F.explode(F.sequence(lo, F.col("t"))).alias("s"))
+    starts = starts.select("game_id", "s", *[F.when(F.col("s") == F.col("t"), F.col(c)).otherwise(0).alias(c) for c in counts])
     by_s = Window.partitionBy("game_id").orderBy("s")
-    frames = {k: F.sum("c").over(by_s.rangeBetween(0, k - 1)) for k in _frames(cfg.sizes)}
-    cols = {f"c{k}": v for k, v in frames.items()}
+    cols = {f"c{k}": F.sum("n").over(by_s.rangeBetween(0, k - 1)) for k in _frames(cfg.sizes)}
+    reach = cfg.buffer - 1
+    for h in sorted({z // 2 for z in sizes}) if at_middle else ():
+        middle = by_s.rangeBetween(max(h - reach, 0), min(h + reach, cfg.size))
+        cols |= {f"{name}_{h}": F.sum(c).over(middle) for name, c in at_middle.items()}
     w = starts.select("game_id", "s", *[v.alias(k) for k, v in cols.items()])
-    size_col: Column | None = None
-    half_col: Column | None = None
     conds = []
     for z in cfg.sizes:
         h = z // 2
@@ -102,6 +113,7 @@ def burst_windows(seconds: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFram
         F.col("s").alias("window_start"),
         size_col.cast("int").alias("valid_window_size"),
         (F.col("s") + half_col).cast("bigint").alias("mid_window"),
+        *[F.coalesce(*[F.when(size_col == z, F.col(f"{name}_{z // 2}")) for z in sizes]).alias(name) for name in at_middle],
     ).where(F.col("valid_window_size").isNotNull())
     if cfg.step > 1:
         out = out.where(F.pmod(F.col("window_start"), F.lit(cfg.step)) == 0)
@@ -114,16 +126,17 @@ def burst_posts(posts: DataFrame, bursts: DataFrame, cfg: DetectorConfig = DEFAU
     The band join runs as an equi-join on (game, time bucket of width size):
     a post meets only the bursts starting in its own bucket or the one before,
     at most ``size`` per bucket, so no game's posts are ever paired with all of
-    its bursts.
+    its bursts.  Bursts, which carry no text, are listed under both buckets that
+    they reach.
     """
     b = cfg.size
     t = F.unix_seconds("created_utc")
     p = posts.select("game_id", "body", t.alias("created_unix")).where(F.col("created_unix").isNotNull())
-    p = p.withColumn("_bucket", F.explode(F.array(F.floor(F.col("created_unix") / b),
-                                                  F.floor(F.col("created_unix") / b) - 1)))
+    p = p.withColumn("_bucket", F.floor(F.col("created_unix") / b))
+    first = F.floor(F.col("window_start") / b)
     w = bursts.select(
         "game_id", F.col("window_start").alias("in_window_starting_at"), "valid_window_size", "mid_window",
-        F.floor(F.col("window_start") / b).alias("_bucket"),
+        F.explode(F.array(first, first + 1)).alias("_bucket"),
     )
     j = p.join(w, ["game_id", "_bucket"]).where(
         (F.col("created_unix") >= F.col("in_window_starting_at"))
@@ -135,25 +148,18 @@ def burst_posts(posts: DataFrame, bursts: DataFrame, cfg: DetectorConfig = DEFAU
     )
 
 
-def vote(seconds: DataFrame, bursts: DataFrame, hits_col: str, sizes: Iterable[int] = (60,),
-         cfg: DetectorConfig = DEFAULT) -> DataFrame:
+def vote(seconds: DataFrame, hits_col: str, sizes: Iterable[int] = (60,), cfg: DetectorConfig = DEFAULT) -> DataFrame:
     """Word-list share among the posts at each burst midpoint, for bursts of the given sizes.
 
-    Counts come from the per-second table, so this equals grouping the useful
-    burst posts by (game, midpoint) without materialising them.
+    The counts are taken where the bursts are found, so this equals grouping the
+    useful burst posts by (game, midpoint) without materialising them.  A size
+    and a midpoint belong to one window start.
     """
     sizes = [int(z) for z in sizes]
-    b = bursts.where(F.col("valid_window_size").isin(sizes))
-    reach = cfg.buffer - 1
-    if reach > 0:
-        b = b.withColumn("t", F.explode(F.sequence(F.col("mid_window") - reach, F.col("mid_window") + reach)))
-        b = b.where(F.col("t").between(F.col("window_start"), F.col("window_start") + cfg.size))
-    else:
-        b = b.withColumn("t", F.col("mid_window"))
-    j = b.join(seconds.select("game_id", "t", "n", F.col(hits_col).alias("_h")), ["game_id", "t"])
-    return j.groupBy("game_id", F.col("valid_window_size").alias("window_size"), "mid_window").agg(
-        F.sum("n").alias("n_posts"), F.sum("_h").alias("n_hits")
-    ).withColumn("share", F.col("n_hits") / F.col("n_posts"))
+    b = _bursts(seconds, cfg, {"n_posts": "n", "n_hits": hits_col}, sizes)
+    b = b.where(F.col("valid_window_size").isin(sizes) & (F.col("n_posts") > 0))
+    return b.select("game_id", F.col("valid_window_size").alias("window_size"), "mid_window", "n_posts", "n_hits",
+                    (F.col("n_hits") / F.col("n_posts")).alias("share"))
 
 
 def candidate_events(votes: DataFrame, threshold: float = 0.2) -> DataFrame:

@@ -68,24 +68,12 @@ OPTIONAL_RULES = {
 }
 
 
-def game_threads(submissions: DataFrame, channels: DataFrame,
-                 denylist: Iterable[tuple[str, str]] = ()) -> DataFrame:
-    """Live game threads of the followed channels, all channel rules in one pass.
-
-    A thread's title starts with one of its channel's prefixes; when the channel
-    lists flairs, the thread's flair equals one; its text is not removed.
-    ``denylist`` holds (channel, id) pairs to leave out.  A channel table may
-    carry further rule columns (see ``OPTIONAL_RULES``): words the title must
-    lack or contain, title endings to reject, author prefixes, rejected flairs,
-    a minimum comment count, and a flag to skip the removed-text check.  A
-    null in such a column means the rule does not apply to that channel.
-    """
+def _thread_candidates(submissions: DataFrame, channels: DataFrame, denylist: Iterable[tuple[str, str]]) -> DataFrame:
+    """Submissions that meet every rule but the flair list, which ``flair_ok`` tells."""
     extra = [c for c in OPTIONAL_RULES if c in channels.columns]
     ch = F.broadcast(channels.select("channel", "thread_prefixes", "thread_flairs", *extra))
     s = submissions.join(ch, submissions["subreddit"] == ch["channel"])
-    prefix_ok = F.exists("thread_prefixes", lambda p: F.startswith(F.col("title"), p))
-    flair_ok = F.col("thread_flairs").isNull() | F.array_contains("thread_flairs", F.col("link_flair_text"))
-    ok = prefix_ok & F.coalesce(flair_ok, F.lit(False))
+    ok = F.exists("thread_prefixes", lambda p: F.startswith(F.col("title"), p))
     for rule in extra:
         ok = ok & F.coalesce(OPTIONAL_RULES[rule](), F.lit(False))
     s = s.where(ok)
@@ -95,10 +83,31 @@ def game_threads(submissions: DataFrame, channels: DataFrame,
     s = s.where(keep_text)
     pairs = list(denylist)
     if pairs:
-        spark = submissions.sparkSession
-        deny = spark.createDataFrame(pairs, "subreddit string, id string")
+        deny = submissions.sparkSession.createDataFrame(pairs, "subreddit string, id string")
         s = s.join(F.broadcast(deny), ["subreddit", "id"], "left_anti")
-    return s.select(*THREAD_COLUMNS)
+    flair_ok = F.col("thread_flairs").isNull() | F.array_contains("thread_flairs", F.col("link_flair_text"))
+    return s.withColumn("flair_ok", F.coalesce(flair_ok, F.lit(False)))
+
+
+def flair_rejections(submissions: DataFrame, channels: DataFrame, denylist: Iterable[tuple[str, str]] = ()) -> DataFrame:
+    """Submissions that only their flair keeps from being game threads, counted per channel and flair."""
+    rejected = _thread_candidates(submissions, channels, denylist).where(~F.col("flair_ok"))
+    return rejected.groupBy("subreddit", "link_flair_text").agg(F.count(F.lit(1)).alias("threads"))
+
+
+def game_threads(submissions: DataFrame, channels: DataFrame,
+                 denylist: Iterable[tuple[str, str]] = ()) -> DataFrame:
+    """Live game threads of the followed channels, all channel rules in one pass.
+
+    A thread's title starts with one of its channel's prefixes; when the channel
+    lists flairs, the thread's flair equals one; its text is not removed.
+    ``denylist`` holds (channel, id) pairs to leave out.  A channel table may
+    carry further rule columns (see ``OPTIONAL_RULES``): words the title must
+    lack or contain, title endings to reject, author prefixes, rejected flairs,
+    a minimum comment count, and a flag to skip the removed-text check.  A
+    null in such a column means the rule does not apply to that channel.
+    """
+    return _thread_candidates(submissions, channels, denylist).where("flair_ok").select(*THREAD_COLUMNS)
 
 
 def prefix_columns(df: DataFrame, prefix: str, cols: Iterable[str]) -> DataFrame:

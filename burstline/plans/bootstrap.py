@@ -16,8 +16,7 @@ from burstline.sources.scratch import stored
 def _score(c: Chain, words: tuple[str, ...]) -> tuple[int, float, float]:
     cfg = DetectorConfig(lexicon=words)
     seconds = detect.post_seconds(c.forum_posts, {"goal": words})
-    bursts = c.bursts("forum")
-    votes = detect.vote(seconds, bursts, "hits_goal", (cfg.classify_size,), cfg)
+    votes = detect.vote(seconds, "hits_goal", (cfg.classify_size,), cfg)
     preds = detect.cluster_predictions(detect.candidate_events(votes, cfg.threshold), cfg.gap, cfg.keep_last)
     row = evaluate.summarize(evaluate.score_predictions(preds, c.goals)).collect()[0]
     return row.games_scored, row.mean_precision, row.mean_recall

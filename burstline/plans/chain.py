@@ -119,7 +119,7 @@ class Chain:
     def votes(self, source: str = "forum", sizes=None, lexicon: str = "goal") -> DataFrame:
         sizes = tuple(sizes or (self.detector.classify_size,))
         return self._m(("votes", source, sizes, lexicon), lambda: detect.vote(
-            self.seconds(source), self.bursts(source), f"hits_{lexicon}", sizes, self.detector))
+            self.seconds(source), f"hits_{lexicon}", sizes, self.detector))
 
     def candidates(self, source: str = "forum", lexicon: str = "goal", size: int | None = None) -> DataFrame:
         size = size or self.detector.classify_size

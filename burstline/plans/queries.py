@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from burstline.config import WINDOW_SIZES, DetectorConfig
 from burstline.operators import detect, evaluate, forum, games, lexicon, timeline, tweets
-from burstline.plans.chain import Chain
+from burstline.plans.chain import SOURCES, Chain
 from burstline.schemas import COMMENT_FIELDS, POST_COLUMNS
+from burstline.sources.scratch import stored
 
 # games and plays
 
@@ -77,6 +78,12 @@ def game_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     return Chain(spark, data_dir).threads
 
 
+def thread_flair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Game threads missed for their flair alone, in the dump and the archive, to maintain the flair lists."""
+    raw = Chain(spark, data_dir).raw
+    return forum.flair_rejections(raw.submissions().unionByName(raw.archive_submissions()), raw.channels())
+
+
 def thread_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Chain(spark, data_dir)
     return forum.thread_comments(c.channel_comments.select(*COMMENT_FIELDS), c.threads)
@@ -195,8 +202,36 @@ def scores_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return Chain(spark, data_dir).source_summaries()
 
 
-def _sweep(c: Chain, sizes, thresholds, tolerances) -> DataFrame:
-    """Scores for every (window size, threshold, tolerance) in one plan.
+def penalty_prediction_scores(spark: SparkSession, data_dir: str, source: str = "forum") -> DataFrame:
+    """Predicted penalty times scored against official penalties, as goals are; written to the shared folder."""
+    c = Chain(spark, data_dir)
+    scores = evaluate.score_predictions(
+        c.predictions(source, lexicon="penalty", out="penalty_time"), evaluate.goal_events(c.plays, "Penalty"),
+        c.score.tolerance, time_col="penalty_time")
+    return stored(scores.withColumnsRenamed(
+        {f"{x}_goal_times": f"{x}_penalty_times" for x in ("predicted", "actual")}), "penalty-scores")
+
+
+def goal_detection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every official goal, whether forum posts and tweets revealed it, and how far off they were."""
+    c = Chain(spark, data_dir)
+    return evaluate.goal_report(c.goals, {s: c.predictions(s) for s in SOURCES}, c.score.tolerance)
+
+
+def detector_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season scored with the window size and threshold that do best on the other seasons."""
+    c = Chain(spark, data_dir)
+    thresholds = (0.1, 0.2, 0.3)
+    seasons = c.games.select(F.substring("game_id", 1, 4).alias("season")).distinct()
+    return evaluate.cross_validate(_sweep_scores(c, WINDOW_SIZES, thresholds, (c.score.tolerance,)), seasons,
+                                   [(z, r) for z in WINDOW_SIZES for r in thresholds], "window_size int,threshold double")
+
+
+SWEEP_KEYS = ("window_size", "threshold", "tolerance")
+
+
+def _sweep_scores(c: Chain, sizes, thresholds, tolerances) -> DataFrame:
+    """Scores per game for every (window size, threshold, tolerance) in one plan.
 
     Parameters become columns through generators over literal arrays, so the
     burst table is built once and each setting is a grouping key.
@@ -206,13 +241,17 @@ def _sweep(c: Chain, sizes, thresholds, tolerances) -> DataFrame:
     cand = cand.where(F.col("share") > F.col("threshold"))
     preds = detect.cluster_predictions(cand, c.detector.gap, c.detector.keep_last, keys=("window_size", "threshold"))
     preds = preds.select("*", F.explode(F.array(*[F.lit(int(d)) for d in tolerances])).alias("tolerance"))
-    keys = ("window_size", "threshold", "tolerance")
-    scores = evaluate.score_predictions(preds, c.goals, "tolerance", keys=keys, max_tolerance=max(tolerances))
+    return evaluate.score_predictions(preds, c.goals, "tolerance", keys=SWEEP_KEYS)
+
+
+def _sweep(c: Chain, sizes, thresholds, tolerances) -> DataFrame:
+    """Summaries for every setting, also those under which no game is scored."""
+    scores = _sweep_scores(c, sizes, thresholds, tolerances)
     grid = c.spark.createDataFrame(
         [(int(z), float(r), int(d)) for z in sizes for r in thresholds for d in tolerances],
         "window_size int, threshold double, tolerance int",
     )
-    return evaluate.summarize_grid(scores, F.broadcast(grid), keys)
+    return evaluate.summarize_grid(scores, F.broadcast(grid), SWEEP_KEYS)
 
 
 def window_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,6 +87,7 @@ CHANNELS = struct(
 RAW = {
     "comments": COMMENTS,
     "submissions": SUBMISSIONS,
+    "archive_submissions": SUBMISSIONS,
     "tweets": TWEETS,
     "linescores": LINESCORES,
     "livefeeds": LIVEFEEDS,

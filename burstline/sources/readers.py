@@ -90,6 +90,9 @@ class RawTables:
     def submissions(self) -> DataFrame:
         return self.read("submissions")
 
+    def archive_submissions(self) -> DataFrame:
+        return self.read("archive_submissions")
+
     def tweets(self) -> DataFrame:
         return self.read("tweets")
 

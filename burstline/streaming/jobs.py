@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from burstline.config import DetectorConfig, checkpoint_root
+from burstline.config import DetectorConfig
 from burstline.functions.timefn import epoch_text_seconds, is_epoch_text
 from burstline.operators import detect, forum, timeline
 from burstline.operators import tweets as tweet_ops
 from burstline.plans.chain import LEXICONS, Chain
-from burstline.schemas import COMMENTS, POSTS, TWEETS
+from burstline.schemas import COMMENT_FIELDS, COMMENTS, POSTS, TWEETS
 from burstline.sources.sinks import write_partitioned
 
 
@@ -77,6 +77,22 @@ def tweet_posts(spark: SparkSession, landing_dir: str, games: DataFrame, plays:
     return _run(w, available_now)
 
 
+def _kept(columns: str) -> StructType:
+    return StructType.fromDDL(f"{columns}, _marker boolean")
+
+
+# The tables that forum detection maintains, so that a new job can read what an earlier one wrote.
+FORUM_TABLES = {
+    "matched": StructType([*(COMMENTS[c] for c in COMMENT_FIELDS), *StructType.fromDDL(
+        "league boolean, game_id string, home_team_name string, away_team_name string, thread_day date, _t bigint, batch bigint")]),
+    "forum_posts": StructType([*POSTS, *StructType.fromDDL("_marker boolean")]),
+    "histogram": _kept("game_id string, time_interval timestamp, bin_count bigint"),
+    "bursts": _kept("game_id string, window_start bigint, valid_window_size int, mid_window bigint"),
+    "candidates": _kept("game_id string, mid_window bigint, n_posts bigint, n_hits bigint, share double"),
+    "predictions": _kept("game_id string, goal_time bigint"),
+}
+
+
 class ForumDetection:
     """Forum posts, 30 s histogram, burst windows, candidates and predictions kept current per game."""
 
@@ -91,7 +107,9 @@ class ForumDetection:
         links = forum.thread_links(chain.threads, self.channels, raw.teams(), chain.games)
         links.write.mode("overwrite").parquet(self.path("thread_links"))
         self.links = self.spark.read.schema(links.schema).parquet(self.path("thread_links"))
-        self.schemas: dict[str, StructType] = {}
+        for name, schema in FORUM_TABLES.items():  # an empty append makes a missing table and leaves others alone
+            keys = ["game_id", "batch"] if name == "matched" else ["game_id"]
+            self.spark.createDataFrame([], schema).write.mode("append").partitionBy(*keys).parquet(self.path(name))
 
     def path(self, name: str) -> str:
         return os.path.join(self.out, name)
@@ -99,7 +117,6 @@ class ForumDetection:
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         comments = forum.filter_channels(batch, self.channels)
         matched = forum.match_to_links(comments, self.links).withColumn("batch", F.lit(batch_id))
-        self.schemas["matched"] = matched.schema
         write_partitioned(matched, self.path("matched"), ["game_id", "batch"])
         touched = [r.game_id for r in matched.select("game_id").distinct().collect()]
         if touched:
@@ -115,27 +132,26 @@ class ForumDetection:
         fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name != "game_id"]
         markers = ids.select("game_id", *fill, F.lit(True).alias("_marker"))
         rows = df.withColumn("_marker", F.lit(False)).unionByName(markers)
-        self.schemas[name] = rows.schema
         write_partitioned(rows, self.path(name), ["game_id"])
         return self.read(name, game_ids).select(*df.columns)
 
     def read(self, name: str, game_ids: list[str] | None = None) -> DataFrame:
         """A maintained table without its marker rows, read with its own schema."""
-        t = self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
+        t = self.spark.read.schema(FORUM_TABLES[name]).parquet(self.path(name))
         if game_ids is not None:
             t = t.where(F.col("game_id").isin(game_ids))
         return t.where(~F.col("_marker")).drop("_marker")
 
     def _refresh(self, game_ids: list[str]) -> None:
         """Recompute every derived table for the given games from all their matched comments."""
-        matched = self.spark.read.schema(self.schemas["matched"]).parquet(self.path("matched"))
+        matched = self.spark.read.schema(FORUM_TABLES["matched"]).parquet(self.path("matched"))
         matched = matched.where(F.col("game_id").isin(game_ids)).drop("batch")
         posts = forum.forum_posts(forum.collapse_league_repeats(matched.select(*forum.MATCH_COLUMNS)), self.plays)
         posts = self._replace(posts, "forum_posts", game_ids)
         self._replace(timeline.activity_histogram(posts, 30), "histogram", game_ids)
         seconds = detect.post_seconds(posts, LEXICONS)
-        bursts = self._replace(detect.burst_windows(seconds, self.detector), "bursts", game_ids)
-        votes = detect.vote(seconds, bursts, "hits_goal", (self.detector.classify_size,), self.detector)
+        self._replace(detect.burst_windows(seconds, self.detector), "bursts", game_ids)
+        votes = detect.vote(seconds, "hits_goal", (self.detector.classify_size,), self.detector)
         cands = self._replace(detect.candidate_events(votes, self.detector.threshold), "candidates", game_ids)
         self._replace(detect.cluster_predictions(cands, self.detector.gap, keep_last=True), "predictions", game_ids)
 
@@ -144,9 +160,3 @@ class ForumDetection:
         stream = read_landing(self.spark, landing_dir, COMMENTS, files_per_batch)
         w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self._batch)
         return _run(w, available_now)
-
-
-def stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    """Output and checkpoint folders of a named streaming job under the shared checkpoint root."""
-    root = os.path.join(checkpoint_root(spark), "burstline", "streams", name)
-    return os.path.join(root, "out"), os.path.join(root, "checkpoint")

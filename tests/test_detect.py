@@ -122,10 +122,36 @@ def test_game_without_prediction_is_left_out(spark):
 
 
 def test_vote_threshold_is_strict(spark):
-    cfg = DetectorConfig()
+    cfg = DetectorConfig(sizes=(60,), rate=0.05)
     secs = spark.createDataFrame([("g1", 130, 5, 1), ("g2", 130, 4, 1)],
                                  "game_id string, t long, n long, hits_goal long")
-    bursts = spark.createDataFrame([("g1", 100, 60, 130), ("g2", 100, 60, 130)],
-                                   "game_id string, window_start long, valid_window_size int, mid_window long")
-    got = detect.candidate_events(detect.vote(secs, bursts, "hits_goal", (60,), cfg), 0.2).collect()
-    assert [r.game_id for r in got] == ["g2"]
+    votes = detect.vote(secs, "hits_goal", (60,), cfg)
+    assert {(r.game_id, r.mid_window, r.n_posts, r.n_hits) for r in votes.collect()} == {("g1", 130, 5, 1), ("g2", 130, 4, 1)}
+    assert [r.game_id for r in detect.candidate_events(votes, 0.2).collect()] == ["g2"]
+
+
+def test_vote_counts_the_posts_around_the_midpoint(spark):
+    cfg = DetectorConfig(sizes=(60,), rate=0.05, buffer=3)
+    secs = spark.createDataFrame([("g1", 127, 9, 9), ("g1", 128, 2, 0), ("g1", 130, 3, 1), ("g1", 132, 4, 2), ("g1", 133, 9, 9)],
+                                 "game_id string, t long, n long, hits_goal long")
+    at = {r.mid_window: (r.n_posts, r.n_hits) for r in detect.vote(secs, "hits_goal", (60,), cfg).collect()}
+    assert at[130] == (9, 3)
+
+
+def test_report_names_the_nearest_prediction_of_each_goal(spark):
+    p = spark.createDataFrame([("g1", 900), ("g1", 1100), ("g1", 1120), ("g2", 1181)], "game_id string, goal_time long")
+    goals = spark.createDataFrame([("g1", 1000, 5, 1), ("g2", 1000, 7, 1), ("g3", 10, 1, 1)],
+                                  "game_id string, g long, event_index int, rank int")
+    rows = {r.game_id: (r.forum_prediction, r.forum_delay) for r in evaluate.goal_report(goals, {"forum": p}).collect()}
+    assert rows == {"g1": (900, -100), "g2": (None, None), "g3": (None, None)}
+
+
+def test_settings_of_a_season_come_from_the_other_seasons(spark):
+    seasons = spark.createDataFrame([("2019",), ("2020",), ("2021",)], "season string")
+    # 2019 alone would choose size 10 for itself; the other season's games speak for 6.
+    scores = spark.createDataFrame(
+        [("2019a", 6, 0.1, 0.2), ("2019a", 10, 1.0, 1.0), ("2020a", 6, 0.9, 0.9), ("2020a", 10, 0.5, 0.5)],
+        "game_id string, window_size int, precision double, recall double")
+    got = {r.season: (r.window_size, r.games_scored, r.mean_precision) for r in
+           evaluate.cross_validate(scores, seasons, [(6,), (10,)], "window_size int").collect()}
+    assert got == {"2019": (6, 1, 0.1), "2020": (10, 1, 0.5), "2021": (10, 0, None)}
