@@ -21,14 +21,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructType,
+    TimestampType,
+)
 
 from burstline.config import DetectorConfig
 from burstline.functions.timefn import epoch_text_seconds, is_epoch_text
 from burstline.operators import detect, forum, timeline
 from burstline.operators import tweets as tweet_ops
 from burstline.plans.chain import LEXICONS, Chain
-from burstline.schemas import COMMENT_FIELDS, COMMENTS, POSTS, TWEETS
+from burstline.schemas import COMMENT_FIELDS, COMMENTS, POSTS, TWEETS, struct
 from burstline.sources.sinks import write_partitioned
 
 
@@ -77,19 +86,21 @@ def tweet_posts(spark: SparkSession, landing_dir: str, games: DataFrame, plays:
     return _run(w, available_now)
 
 
-def _kept(columns: str) -> StructType:
-    return StructType.fromDDL(f"{columns}, _marker boolean")
+def _maintained(*fields) -> StructType:
+    return struct(("game_id", StringType()), *fields, ("_marker", BooleanType()))
 
 
+_LONG = LongType()
 # The tables that forum detection maintains, so that a new job can read what an earlier one wrote.
 FORUM_TABLES = {
-    "matched": StructType([*(COMMENTS[c] for c in COMMENT_FIELDS), *StructType.fromDDL(
-        "league boolean, game_id string, home_team_name string, away_team_name string, thread_day date, _t bigint, batch bigint")]),
-    "forum_posts": StructType([*POSTS, *StructType.fromDDL("_marker boolean")]),
-    "histogram": _kept("game_id string, time_interval timestamp, bin_count bigint"),
-    "bursts": _kept("game_id string, window_start bigint, valid_window_size int, mid_window bigint"),
-    "candidates": _kept("game_id string, mid_window bigint, n_posts bigint, n_hits bigint, share double"),
-    "predictions": _kept("game_id string, goal_time bigint"),
+    "matched": StructType([*(COMMENTS[c] for c in COMMENT_FIELDS), *struct(
+        ("league", BooleanType()), ("game_id", StringType()), ("home_team_name", StringType()),
+        ("away_team_name", StringType()), ("thread_day", DateType()), ("_t", _LONG), ("batch", _LONG))]),
+    "forum_posts": StructType([*POSTS, *struct(("_marker", BooleanType()))]),
+    "histogram": _maintained(("time_interval", TimestampType()), ("bin_count", _LONG)),
+    "bursts": _maintained(("window_start", _LONG), ("valid_window_size", IntegerType()), ("mid_window", _LONG)),
+    "candidates": _maintained(("mid_window", _LONG), ("n_posts", _LONG), ("n_hits", _LONG), ("share", DoubleType())),
+    "predictions": _maintained(("goal_time", _LONG)),
 }
 
 
