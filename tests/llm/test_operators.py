@@ -80,6 +80,22 @@ def test_repeated_passages(spark):
     assert passage_dedup.repeats(docs.limit(0)).count() == 0
 
 
+def cut_words(spark, texts):
+    return {r.doc_id: sum(p.stop - p.start for p in r.passages) for r in passage_dedup.repeats(frame(spark, texts)).collect()}
+
+
+def edited(text: str, at: int) -> str:
+    words = text.split()
+    return " ".join([*words[:at], "changed", *words[at + 1 :]])
+
+
+def test_each_wording_of_a_passage_is_linked(spark):
+    passage = prose(54)
+    other = edited(passage, 25)
+    found = cut_words(spark, [passage, passage, other, other, *(edited(passage, at) for at in range(5, 50, 4))])
+    assert set(found) == set(range(1, 16))
+
+
 def test_benchmark_leaks(spark):
     items = [prose(30), "too short", None, prose(20)]
     changed = items[0].split()
