@@ -96,6 +96,12 @@ def test_each_wording_of_a_passage_is_linked(spark):
     assert set(found) == set(range(1, 16))
 
 
+def test_changed_passages_are_found_in_any_surroundings(spark):
+    passages = [prose(54) for _ in range(40)]
+    texts = [f"{prose(40)} {p} {prose(40)}" for p in passages] + [f"{prose(31)} {edited(p, 20)} {prose(33)}" for p in passages]
+    assert len(cut_words(spark, texts)) >= 37
+
+
 def test_benchmark_leaks(spark):
     items = [prose(30), "too short", None, prose(20)]
     changed = items[0].split()
