@@ -102,6 +102,16 @@ def test_changed_passages_are_found_in_any_surroundings(spark):
     assert len(cut_words(spark, texts)) >= 37
 
 
+def test_passages_need_no_sentence_marks(spark):
+    plain = lambda words: prose(words).replace(".", "")
+    exact, changed = plain(51), plain(90)
+    texts = [f"{plain(70)} {exact} {plain(80)}", f"{plain(33)} {exact} {plain(47)}",
+             f"{plain(70)} {changed} {plain(80)}", f"{plain(33)} {edited(changed, 45)} {plain(47)}"]
+    found = cut_words(spark, texts)
+    assert found[1] == 51
+    assert found[3] == 90
+
+
 def test_benchmark_leaks(spark):
     items = [prose(30), "too short", None, prose(20)]
     changed = items[0].split()
