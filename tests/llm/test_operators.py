@@ -123,6 +123,30 @@ def test_benchmark_leaks(spark):
     assert contamination.leaks(frame(spark, texts), bench.limit(0)).count() == 0
 
 
+def leaked(spark, pairs):
+    bench = spark.createDataFrame([(i, item) for i, (item, _) in enumerate(pairs)], "item_id long, text string")
+    return {r.doc_id for r in contamination.leaks(frame(spark, [text for _, text in pairs]), bench).collect() if r.doc_id == r.item_id}
+
+
+def test_parts_of_benchmark_items(spark):
+    long, item = prose(200), prose(30)
+    words = item.split()
+    texts = [(long, prose(40) + " " + " ".join(long.split()[50:150]) + " " + prose(40)),
+             (item, " ".join([prose(20), *words[:15], "added", *words[15:], prose(20)])),
+             (item, " ".join([prose(20), *words[:14], *words[15:], prose(20)])), (item, prose(90))]
+    assert leaked(spark, texts) == {0, 1, 2}
+
+
+def test_benchmark_items_with_many_changed_or_few_words(spark):
+    pairs = []
+    for kept in ("1110", "11010", "10101"):
+        item = prose(20)
+        pairs.append((item, " ".join([prose(20), *(w if kept[i % len(kept)] == "1" else "other" for i, w in enumerate(item.split())), prose(20)])))
+    pairs += [(item, f"{prose(20)} {item} {prose(20)}") for item in ("qa", "qb qc", "qd qe qf", "qg qh qi qj qk ql qm")]
+    pairs.append(("qn qo qp qq", "qn qo qp other"))
+    assert leaked(spark, pairs) == set(range(7))
+
+
 def test_token_counts_match_the_library(spark):
     import sentencepiece as spm
 
