@@ -166,11 +166,11 @@ def spans(texts: list[bytes], span: int) -> tuple[np.ndarray, np.ndarray, np.nda
 def train(docs: DataFrame, learn: Column, cfg: NetworkConfig = NetworkConfig()) -> ByteNetwork | None:
     """A network from rows that match ``learn`` and have a text and a lang; None if there are none.
 
-    Each language gives ``cfg.samples`` excerpts at most, picked by a hash of the text, from anywhere in it.
+    Each language gives ``cfg.samples`` excerpts at most, picked by a hash of the text, from anywhere in it.  Copies of a text count once.
     """
     mark = F.xxhash64("text")
     part = F.expr(f"substring(text, int(pmod(xxhash64(text), greatest(length(text) - {cfg.excerpt}, 0) + 1)) + 1, {cfg.excerpt})")
-    rows = docs.where(learn).where("lang is not null and text rlike '\\\\p{L}'").select("lang", mark.alias("m"), part.alias("part"))
+    rows = docs.where(learn).where("lang is not null and text rlike '\\\\p{L}'").select("lang", mark.alias("m"), part.alias("part")).dropDuplicates(["lang", "m"])
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("m"))
     rows = rows.withColumn("r", rank).where(F.col("r") <= cfg.samples).select("lang", "part").orderBy("lang", "m").collect()
     if not rows:

@@ -7,6 +7,7 @@ from hashlib import sha1, sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from burstline.llm import contamination, language, passage_dedup, prefix_counts, quality_rules, sketch_dedup, token_archive, toxicity, warc, word_transducer
 
@@ -225,6 +226,13 @@ def test_toxicity_learns_from_labels(spark):
     assert kept == {i for i in range(len(texts)) if i >= 120 or i % 4}
 
 
+def test_copies_take_one_place_among_the_samples(spark, monkeypatch):
+    monkeypatch.setattr(language.ByteNetwork, "fit", lambda self, texts, langs: texts)
+    texts = [prose(12) for _ in range(6)]
+    picked = language.train(frame(spark, texts * 10), F.lit(True), language.NetworkConfig(samples=4))
+    assert len(picked) == len(set(picked)) == 4
+
+
 def test_network_tells_languages_apart(spark):
     make = lambda letters: " ".join("".join(RNG.choice(letters) for _ in range(5)) for _ in range(60))
     rows = [(i, make("abcde" if i % 2 else "vwxyz"), "aa" if i % 2 else "zz", None) for i in range(80)] + [(80, None, "aa", None), (81, "12 !", "aa", None)]
