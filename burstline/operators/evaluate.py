@@ -100,6 +100,14 @@ def goal_report(goals: DataFrame, predictions: Mapping[str, DataFrame], toleranc
     return out
 
 
+def confirm_predictions(preds: DataFrame, goals: DataFrame, tolerance: int = 180) -> DataFrame:
+    """Each predicted time with the nearest official goal within ``tolerance`` seconds, the earlier of two equally near; null marks a false alarm."""
+    official = goals.groupBy("game_id").agg(F.collect_list("g").alias("_goals"))
+    away = lambda g: F.abs(g - F.col("goal_time"))
+    near = F.transform(F.filter("_goals", lambda g: away(g) <= tolerance), lambda g: F.struct(away(g).alias("away"), g.alias("g")))
+    return preds.join(official, "game_id", "left").select("game_id", "goal_time", F.array_min(near)["g"].alias("official_time"))
+
+
 def cross_validate(scores: DataFrame, seasons: DataFrame, settings: list[tuple], schema: str) -> DataFrame:
     """Each season scored with the setting that does best on all other seasons' games.
 

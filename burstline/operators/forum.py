@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burstline.config import DAY_ZONE, FORUM_LABELS, LabelConfig
@@ -279,13 +279,12 @@ def forum_posts(matched: DataFrame, plays: DataFrame) -> DataFrame:
     return label_recent(matched, plays, FORUM_LABELS).select(*POST_COLUMNS)
 
 
-def comment_validation(comments: DataFrame) -> DataFrame:
-    """One row per raw comment and failed check: ``bad_time`` or ``no_body``."""
-    reasons = F.array_compact(F.array(
+def comment_faults() -> Column:
+    """What keeps a raw comment out of the game jobs: ``bad_time`` and ``no_body``."""
+    return F.array_compact(F.array(
         F.when(~is_epoch_text("created_utc"), F.lit("bad_time")),
         F.when(F.col("body").isNull(), F.lit("no_body")),
     ))
-    return comments.select("id", "link_id", "created_utc", F.explode(reasons).alias("reason"))
 
 
 def threads_per_game(threads: DataFrame, channels: DataFrame, teams: DataFrame, games: DataFrame,
@@ -309,17 +308,13 @@ def unmatched_threads(threads: DataFrame, channels: DataFrame, teams: DataFrame,
     return miss.select("id", "subreddit", "title", "thread_day", "thread_team")
 
 
-def upsert_comments(current: DataFrame | None, dump: DataFrame) -> DataFrame:
-    """Merge a dump into a comment table keyed by id, keeping each id's latest crawl.
+def latest_crawls(comments: DataFrame) -> DataFrame:
+    """One row per comment id: its latest crawl.
 
     The winner has the greatest ``retrieved_on``, then ``score``, then body
     (nulls lowest); remaining ties are settled on the other columns, so the
     result does not depend on how rows were split into dumps.
     """
-    rows = dump.select(*COMMENT_FIELDS)
-    if current is not None:
-        rows = current.select(*COMMENT_FIELDS).unionByName(rows)
     others = [c for c in COMMENT_FIELDS if c not in ("retrieved_on", "score", "body", "id")]
     order = F.struct("retrieved_on", "score", "body", *others)
-    best = rows.groupBy("id").agg(F.max_by(F.struct(*COMMENT_FIELDS), order).alias("r"))
-    return best.select("r.*")
+    return comments.groupBy("id").agg(F.max_by(F.struct(*COMMENT_FIELDS), order).alias("r")).select("r.*")

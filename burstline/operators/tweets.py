@@ -92,55 +92,57 @@ def tweet_posts(in_games: DataFrame, plays: DataFrame, language: str = "en", zon
     return to_post_layout(label_recent(en, plays, TWEET_LABELS), zone)
 
 
-def tweet_validation(tweets: DataFrame, games: DataFrame, offsets: Mapping[str, int] = ZONE_OFFSETS) -> DataFrame:
-    """One row per tweet and failed check: ``bad_zone``, ``bad_time`` or ``no_game``."""
+def with_file_game(tweets: DataFrame, games: DataFrame) -> DataFrame:
+    """Tweets with ``_known``: the game that their landing file names, null if there is none."""
     known = games.select(F.col("game_id").alias("_known")).distinct()
-    t = tweets.withColumn("_gid", file_game_id()).join(known, F.col("_gid") == F.col("_known"), "left")
-    bad_zone = zone_offset(zone_of(), offsets).isNull()
+    return tweets.join(known, file_game_id() == F.col("_known"), "left")
+
+
+def tweet_faults(offsets: Mapping[str, int] = ZONE_OFFSETS) -> Column:
+    """What keeps a scraped tweet out of the tweet jobs: ``bad_zone``, ``bad_time`` and ``no_game``; reads ``with_file_game``."""
     bad_time = (
         F.try_to_date(F.col("date"), "yyyy-MM-dd").isNull()
         | F.try_to_timestamp(F.concat(F.lit("2000-01-01 "), F.col("time")), F.lit("yyyy-MM-dd HH:mm:ss")).isNull()
     )
-    reasons = F.array_compact(F.array(
-        F.when(bad_zone, F.lit("bad_zone")),
+    return F.array_compact(F.array(
+        F.when(zone_offset(zone_of(), offsets).isNull(), F.lit("bad_zone")),
         F.when(bad_time, F.lit("bad_time")),
         F.when(F.col("_known").isNull(), F.lit("no_game")),
     ))
-    return t.select("id", "source_file", F.explode(reasons).alias("reason"))
 
 
-def phrase_pattern(names: Column) -> Column:
-    """One regex finding any of the lower-cased names as a whole phrase, bounded by non-alphanumerics."""
-    quoted = F.transform(names, lambda n: F.concat(F.lit(r"\Q"), F.lower(n), F.lit(r"\E")))
-    return F.concat(F.lit(r"(^|[^\p{L}\p{Nd}])("), F.array_join(quoted, "|"), F.lit(r")($|[^\p{L}\p{Nd}])"))
+def word_runs(text: Column, longest: int) -> Column:
+    """Every run of up to ``longest`` words of the lower-cased text, with what stands between them.
+
+    A word is a maximal run of letters and digits, so a phrase equals a run exactly if it stands free in the text.
+    """
+    parts = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+"), 0)
+    runs = F.transform(F.sequence(F.lit(1), F.lit(longest)), lambda n: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1))), lambda i: F.array_join(F.slice(parts, i, 2 * n - 1), "")))
+    return F.array_distinct(F.flatten(runs))
 
 
 def keyword_matches(tweets: DataFrame, plan: DataFrame, games: DataFrame, teams: DataFrame, language: str = "en",
                     offsets: Mapping[str, int] = ZONE_OFFSETS) -> DataFrame:
     """English tweets paired with planned games whose team phrases they contain within the search dates.
 
-    The plan is exploded to one row per game and search day, so each tweet is
-    compared only with the few games searched on its day (an equi-join on the
-    day), never with every game.  The plan days are broadcast after measuring
-    them, so a busy day does not gather its tweets into one task.
+    Word runs of the tweets meet the phrases of the fixed team table first, so
+    only the few that name a team go on to the games searched for it on that
+    day; both are equi-joins.  Phrases begin and end with a letter or digit.
     """
-    t = F.broadcast(teams.select("id", "name", "teamName"))
-    names = (
-        plan.join(games.select("game_id", "home_team_id", "away_team_id"), ["game_id"])
-        .join(t.withColumnRenamed("id", "home_team_id").withColumnsRenamed({"name": "hn", "teamName": "hk"}), ["home_team_id"])
-        .join(t.withColumnRenamed("id", "away_team_id").withColumnsRenamed({"name": "an", "teamName": "ak"}), ["away_team_id"])
-        .select("game_id", "since", "until", F.array("hn", "hk", "an", "ak").alias("names"))
+    phrases = teams.select(F.col("id").alias("team_id"), F.explode(F.array(F.lower("name"), F.lower("teamName"))).alias("phrase"))
+    words = F.size(F.regexp_extract_all("phrase", F.lit(r"[\p{L}\p{Nd}]+"), 0))
+    longest = phrases.agg(F.max(words)).first()[0] or 1
+    sides = games.select("game_id", F.explode(F.array("home_team_id", "away_team_id")).alias("team_id"))
+    days = (
+        plan.select("game_id", F.explode(F.sequence("since", "until")).alias("day"))
+        .join(sides, "game_id").join(F.broadcast(phrases), "team_id").select("game_id", "day", "phrase").distinct()
     )
-    days = names.select(
-        "game_id", "names", F.explode(F.sequence("since", "until")).alias("day")
-    ).withColumn("pattern", phrase_pattern(F.col("names"))).drop("names")
     tw = tweets_utc(tweets.where(F.col("language") == language), offsets).where(F.col("created_utc").isNotNull())
-    tw = tw.select(F.col("id").alias("tweet_id"), "created_utc", "tweet", F.to_date("created_utc").alias("day"))
-    j = tw.join(sized_broadcast(days), ["day"])
-    text = F.lower(F.coalesce(F.col("tweet"), F.lit("")))
-    return j.where(F.regexp_like(text, F.col("pattern"))).select(
-        "game_id", "tweet_id", "created_utc", "tweet"
-    )
+    named = tw.select(
+        F.col("id").alias("tweet_id"), "created_utc", F.to_date("created_utc").alias("day"), F.explode(word_runs(F.col("tweet"), longest)).alias("phrase")
+    ).join(F.broadcast(phrases.select("phrase").distinct()), "phrase", "left_semi")
+    return named.join(days, ["day", "phrase"]).select("game_id", "tweet_id", "created_utc")
 
 
 def keyword_matched_tweets(matches: DataFrame) -> DataFrame:
@@ -148,11 +150,14 @@ def keyword_matched_tweets(matches: DataFrame) -> DataFrame:
     return matches.groupBy("game_id", "tweet_id").agg(F.min("created_utc").alias("created_utc"))
 
 
-def archive_tweet_posts(matches: DataFrame, games: DataFrame, plays: DataFrame, zone: str = DAY_ZONE) -> DataFrame:
-    """Labelled tweet posts from keyword matches that fall inside their game's play time."""
-    g = sized_broadcast(games.select("game_id", "home_team_name", "away_team_name", "start_time", "end_time"))
-    pairs = matches.join(g, ["game_id"]).where(F.col("created_utc").between(F.col("start_time"), F.col("end_time")))
-    body = matches.groupBy("tweet_id").agg(F.min("tweet").alias("body"))
-    pairs = pairs.select("tweet_id", "game_id", "created_utc", "home_team_name", "away_team_name").distinct()
-    labelled = label_recent(pairs.join(body, ["tweet_id"]), plays, TWEET_LABELS)
-    return to_post_layout(labelled, zone)
+def archive_tweet_posts(matched: DataFrame, tweets: DataFrame, games: DataFrame, plays: DataFrame, zone: str = DAY_ZONE) -> DataFrame:
+    """Labelled tweet posts from ``keyword_matched_tweets`` that fall inside their game's play time.
+
+    A tweet crawled with several texts keeps the smallest.
+    """
+    g = games.select("game_id", "home_team_name", "away_team_name", "start_time", "end_time")
+    pairs = matched.join(g, ["game_id"]).where(F.col("created_utc").between(F.col("start_time"), F.col("end_time")))
+    labelled = label_recent(pairs.withColumn("body", F.lit(None).cast("string")), plays, TWEET_LABELS)
+    posts = to_post_layout(labelled, zone).drop("body")
+    bodies = tweets.groupBy(F.col("id").cast("string").alias("comment_id")).agg(F.min("tweet").alias("body"))
+    return posts.join(bodies, "comment_id").select(*POST_COLUMNS)

@@ -12,8 +12,21 @@ from pyspark.sql import functions as F
 from burstline.config import WINDOW_SIZES, DetectorConfig
 from burstline.operators import detect, evaluate, forum, games, lexicon, timeline, tweets
 from burstline.plans.chain import SOURCES, Chain
-from burstline.schemas import COMMENT_FIELDS, POST_COLUMNS
-from burstline.sources.scratch import stored
+from burstline.plans.maintained import GameTables, changed_games
+from burstline.schemas import COMMENT_FIELDS, COMMENTS
+from burstline.sources.keyed_table import KeyedTable
+from burstline.sources.scratch import fresh_dir, stored
+from burstline.sources.sinks import routed, written
+
+# Comments crawled from this time on (epoch seconds) form the second dump of ``late_dump_refresh``.
+LATE_CRAWL = 1625097600
+
+
+
+def _table(df: DataFrame, name: str, keys: tuple[str, ...] = (), out_dir: str | None = None) -> DataFrame:
+    """A job's table as written to ``out_dir``, where a rerun replaces what it writes, or to a fresh folder."""
+    return written(df, out_dir or fresh_dir(df.sparkSession, name), keys)
+
 
 # games and plays
 
@@ -66,12 +79,14 @@ def pending_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 # forum
 
 
-def channel_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Chain(spark, data_dir).channel_comments
+def channel_comments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Followed-channel comments, written by year."""
+    return _table(Chain(spark, data_dir).channel_comments, "channel-comments", ("year",), out_dir)
 
 
-def channel_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Chain(spark, data_dir).channel_submissions
+def channel_submissions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Followed-channel posts, written by year."""
+    return _table(Chain(spark, data_dir).channel_submissions, "channel-submissions", ("year",), out_dir)
 
 
 def game_threads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,21 +99,25 @@ def thread_flair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return forum.flair_rejections(raw.submissions().unionByName(raw.archive_submissions()), raw.channels())
 
 
-def thread_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def thread_comments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Comments with the game thread they were posted in, written."""
     c = Chain(spark, data_dir)
-    return forum.thread_comments(c.channel_comments.select(*COMMENT_FIELDS), c.threads)
+    return _table(forum.thread_comments(c.channel_comments.select(*COMMENT_FIELDS), c.threads), "thread-comments", (), out_dir)
 
 
-def comments_in_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Chain(spark, data_dir).matched_comments
+def comments_in_games(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Comments matched to games, written by day and game name."""
+    return _table(Chain(spark, data_dir).matched_comments, "comments-in-games", ("date", "gname"), out_dir)
 
 
 def forum_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Chain(spark, data_dir).forum_posts
 
 
-def comment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forum.comment_validation(Chain(spark, data_dir).raw.comments())
+def comment_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Comments that the game jobs can't read, a row a fault; they and the sound ones are written to tables of their own."""
+    _, bad = routed(Chain(spark, data_dir).raw.comments(), forum.comment_faults(), out_dir or fresh_dir(spark, "comments"))
+    return bad.select("id", "link_id", "created_utc", F.explode("reasons").alias("reason"))
 
 
 def threads_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +130,30 @@ def unmatched_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     return forum.unmatched_threads(c.threads, c.raw.channels(), c.raw.teams(), c.games)
 
 
-def comment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deduplicated comment table after merging the whole dump into an empty table."""
-    return forum.upsert_comments(None, Chain(spark, data_dir).raw.comments())
+def comment_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored comment table: the latest crawl of every comment id."""
+    return KeyedTable(spark, path, COMMENTS, "id", forum.latest_crawls)
+
+
+def comment_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The comment table after merging the dump into it."""
+    table = comment_table(spark, out_dir or fresh_dir(spark, "comment-table"))
+    table.add(Chain(spark, data_dir).raw.comments())
+    return table.read()
+
+
+def late_dump_refresh(spark: SparkSession, data_dir: str, cutoff: int = LATE_CRAWL, out_dir: str | None = None) -> DataFrame:
+    """Games whose posts grow with the comments crawled from ``cutoff`` on, with their predictions before and after.
+
+    The earlier crawls are stored first; the later ones are then added, which reworks only the games they touch.
+    """
+    c = Chain(spark, data_dir)
+    tables = GameTables(c, out_dir or fresh_dir(spark, "game-tables"), c.detector)
+    late = F.coalesce(F.col("retrieved_on") >= cutoff, F.lit(True))
+    tables.add(c.raw.comments().where(~late), 1)
+    before = stored(tables.overview(), "overview")
+    tables.add(c.raw.comments().where(late), 2)
+    return changed_games(before, tables.overview())
 
 
 # tweets
@@ -127,13 +167,16 @@ def tweet_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Chain(spark, data_dir).tweet_posts
 
 
-def all_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Chain(spark, data_dir).all_posts
+def all_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forum and tweet posts in one table, written by game."""
+    return _table(Chain(spark, data_dir).all_posts, "all-posts", ("game_id",), out_dir)
 
 
-def tweet_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def tweet_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tweets that the tweet jobs can't place, a row a fault; they and the sound ones are written to tables of their own."""
     c = Chain(spark, data_dir)
-    return tweets.tweet_validation(c.raw.tweets(), c.games)
+    _, bad = routed(tweets.with_file_game(c.raw.tweets(), c.games), tweets.tweet_faults(), out_dir or fresh_dir(spark, "tweets"))
+    return bad.select("id", "source_file", F.explode("reasons").alias("reason"))
 
 
 def _keyword_matches(c: Chain) -> DataFrame:
@@ -145,17 +188,20 @@ def keyword_matched_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return tweets.keyword_matched_tweets(_keyword_matches(Chain(spark, data_dir)))
 
 
-def archive_tweet_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_tweet_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tweet posts found by team phrases alone, written."""
     c = Chain(spark, data_dir)
-    return tweets.archive_tweet_posts(_keyword_matches(c), c.games, c.plays)
+    matched = tweets.keyword_matched_tweets(_keyword_matches(c))
+    return _table(tweets.archive_tweet_posts(matched, c.raw.tweets(), c.games, c.plays), "archive-tweet-posts", (), out_dir)
 
 
 # detection
 
 
-def windowed_posts(spark: SparkSession, data_dir: str, source: str = "forum") -> DataFrame:
+def windowed_posts(spark: SparkSession, data_dir: str, source: str = "forum", out_dir: str | None = None) -> DataFrame:
+    """Every post once per window that contains it, written by game."""
     cfg = DetectorConfig()
-    return detect.windowed_posts(Chain(spark, data_dir).posts(source), cfg.size, cfg.step)
+    return _table(detect.windowed_posts(Chain(spark, data_dir).posts(source), cfg.size, cfg.step), "windowed-posts", ("game_id",), out_dir)
 
 
 def burst_windows(spark: SparkSession, data_dir: str, source: str = "forum") -> DataFrame:
@@ -274,17 +320,22 @@ def post_tokens(spark: SparkSession, data_dir: str, source: str = "forum") -> Da
     return lexicon.post_tokens(Chain(spark, data_dir).posts(source))
 
 
-def window_documents(spark: SparkSession, data_dir: str, source: str = "forum") -> DataFrame:
-    return lexicon.window_documents(Chain(spark, data_dir).burst_posts(source))
+def window_documents(spark: SparkSession, data_dir: str, source: str = "forum", out_dir: str | None = None) -> DataFrame:
+    """The tokens of each burst's posts, written."""
+    return _table(lexicon.window_documents(Chain(spark, data_dir).burst_posts(source)), "window-documents", (), out_dir)
 
 
 def window_documents_distinct_posts(spark: SparkSession, data_dir: str, source: str = "forum") -> DataFrame:
     return lexicon.window_documents(Chain(spark, data_dir).burst_posts(source), distinct_posts=True)
 
 
-def term_scores(spark: SparkSession, data_dir: str, source: str = "forum") -> DataFrame:
+def term_scores(spark: SparkSession, data_dir: str, source: str = "forum", out_dir: str | None = None) -> DataFrame:
+    """TF-IDF of the tokens of burst documents, written from the highest score down."""
     c = Chain(spark, data_dir)
-    return lexicon.term_scores(c.posts(source), c.bursts(source), c.goal_lists, c.detector.size)
+    posts = stored(c.posts(source).select("game_id", "created_utc", "body"), "posts")
+    c.use("posts", posts, source)
+    bursts = stored(c.bursts(source), "bursts")
+    return _table(lexicon.rank_terms(lexicon.term_scores(posts, bursts, c.goal_lists, c.detector.size)), "term-scores", (), out_dir)
 
 
 def top_words_by_label(spark: SparkSession, data_dir: str, source: str = "forum") -> DataFrame:
@@ -337,9 +388,8 @@ def approx_distinct_authors_per_channel(spark: SparkSession, data_dir: str) -> D
 
 
 def approx_top_words_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top 100 words per label from a combined, spill-capable count; estimates are exact counts."""
-    top = lexicon.top_words(lexicon.word_counts(Chain(spark, data_dir).forum_posts), 100)
-    return top.select("useful", "word", F.col("count").cast("double").alias("count_estimate"))
+    """Estimated top 100 words per label, from one bounded summary a label."""
+    return lexicon.approx_top_words(Chain(spark, data_dir).forum_posts, 100)
 
 
 def approx_minute_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ over several tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -39,5 +39,19 @@ def export_json(df: DataFrame, path: str, order: list[str] | tuple[str, ...]) ->
     df.orderBy(*order).coalesce(1).write.mode("overwrite").json(path)
 
 
-def read_back(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def written(df: DataFrame, path: str, keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Write a table, by ``keys`` if there are any, and read it back with its own schema, also when it has no rows."""
+    write_partitioned(df, path, keys) if keys else write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def routed(df: DataFrame, reasons: Column, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write sound rows to ``path``/good and the others to ``path``/quarantine, in one pass over ``df``.
+
+    ``reasons`` lists what is wrong with a row.  Returns both tables; quarantined rows carry their ``reasons``.
+    """
+    rows = df.withColumn("reasons", reasons)
+    table = F.when(F.size("reasons") == 0, "good").otherwise("quarantine")
+    rows.withColumn("table", table).write.mode("overwrite").partitionBy("table").parquet(path)
+    back = df.sparkSession.read.schema(rows.schema.add("table", "string")).parquet(path)
+    return back.where("table = 'good'").select(*df.columns), back.where("table = 'quarantine'").drop("table")

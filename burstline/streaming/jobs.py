@@ -7,38 +7,22 @@ stream source and a checkpoint, so a stopped job resumes where it left off.
   exactly once.
 * Count jobs keep their counts in the stream's state (no watermark, so late
   rows still update their key) and replace their output table each batch.
-* The forum detection job is maintained per game: each micro-batch writes its
-  matched comments under (game, batch) and then recomputes only the games it
-  touched, replacing their partitions of the posts, histogram, burst,
-  candidate and prediction tables.  Replaying a batch rewrites the same
+* Forum detection and goal confirmation hand each micro-batch to ``GameTables``,
+  which reworks only the games it touches.  Replaying a batch rewrites the same
   partitions, so no row is lost or repeated after a restart.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    BooleanType,
-    DateType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructType,
-    TimestampType,
-)
-
-from burstline.config import DetectorConfig
+
 from burstline.functions.timefn import epoch_text_seconds, is_epoch_text
-from burstline.operators import detect, forum, timeline
+from burstline.operators import forum
 from burstline.operators import tweets as tweet_ops
-from burstline.plans.chain import LEXICONS, Chain
-from burstline.schemas import COMMENT_FIELDS, COMMENTS, POSTS, TWEETS, struct
-from burstline.sources.sinks import write_partitioned
+from burstline.plans.maintained import GameTables
+from burstline.schemas import COMMENTS, LIVEFEEDS, TWEETS
 
 
 def read_landing(spark: SparkSession, landing_dir: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -86,88 +70,27 @@ def tweet_posts(spark: SparkSession, landing_dir: str, games: DataFrame, plays:
     return _run(w, available_now)
 
 
-def _maintained(*fields) -> StructType:
-    return struct(("game_id", StringType()), *fields, ("_marker", BooleanType()))
-
-
-_LONG = LongType()
-# The tables that forum detection maintains, so that a new job can read what an earlier one wrote.
-FORUM_TABLES = {
-    "matched": StructType([*(COMMENTS[c] for c in COMMENT_FIELDS), *struct(
-        ("league", BooleanType()), ("game_id", StringType()), ("home_team_name", StringType()),
-        ("away_team_name", StringType()), ("thread_day", DateType()), ("_t", _LONG), ("batch", _LONG))]),
-    "forum_posts": StructType([*POSTS, *struct(("_marker", BooleanType()))]),
-    "histogram": _maintained(("time_interval", TimestampType()), ("bin_count", _LONG)),
-    "bursts": _maintained(("window_start", _LONG), ("valid_window_size", IntegerType()), ("mid_window", _LONG)),
-    "candidates": _maintained(("mid_window", _LONG), ("n_posts", _LONG), ("n_hits", _LONG), ("share", DoubleType())),
-    "predictions": _maintained(("goal_time", _LONG)),
-}
-
-
-class ForumDetection:
-    """Forum posts, 30 s histogram, burst windows, candidates and predictions kept current per game."""
-
-    def __init__(self, chain: Chain, out_dir: str, detector: DetectorConfig | None = None):
-        self.chain = chain
-        self.spark = chain.spark
-        self.out = out_dir
-        self.detector = detector or DetectorConfig(keep_last=True)
-        raw = chain.raw
-        self.channels = raw.channels()
-        self.plays = chain.plays
-        links = forum.thread_links(chain.threads, self.channels, raw.teams(), chain.games)
-        links.write.mode("overwrite").parquet(self.path("thread_links"))
-        self.links = self.spark.read.schema(links.schema).parquet(self.path("thread_links"))
-        for name, schema in FORUM_TABLES.items():  # an empty append makes a missing table and leaves others alone
-            keys = ["game_id", "batch"] if name == "matched" else ["game_id"]
-            self.spark.createDataFrame([], schema).write.mode("append").partitionBy(*keys).parquet(self.path(name))
-
-    def path(self, name: str) -> str:
-        return os.path.join(self.out, name)
-
-    def _batch(self, batch: DataFrame, batch_id: int) -> None:
-        comments = forum.filter_channels(batch, self.channels)
-        matched = forum.match_to_links(comments, self.links).withColumn("batch", F.lit(batch_id))
-        write_partitioned(matched, self.path("matched"), ["game_id", "batch"])
-        touched = [r.game_id for r in matched.select("game_id").distinct().collect()]
-        if touched:
-            self._refresh(touched)
-
-    def _replace(self, df: DataFrame, name: str, game_ids: list[str]) -> DataFrame:
-        """Replace the given games' partitions of a table, even with no rows, and read them back.
-
-        One marker row per game keeps a game's partition present, so a game
-        whose result became empty is replaced rather than left stale.
-        """
-        ids = self.spark.createDataFrame([(g,) for g in game_ids], "game_id string")
-        fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name != "game_id"]
-        markers = ids.select("game_id", *fill, F.lit(True).alias("_marker"))
-        rows = df.withColumn("_marker", F.lit(False)).unionByName(markers)
-        write_partitioned(rows, self.path(name), ["game_id"])
-        return self.read(name, game_ids).select(*df.columns)
-
-    def read(self, name: str, game_ids: list[str] | None = None) -> DataFrame:
-        """A maintained table without its marker rows, read with its own schema."""
-        t = self.spark.read.schema(FORUM_TABLES[name]).parquet(self.path(name))
-        if game_ids is not None:
-            t = t.where(F.col("game_id").isin(game_ids))
-        return t.where(~F.col("_marker")).drop("_marker")
-
-    def _refresh(self, game_ids: list[str]) -> None:
-        """Recompute every derived table for the given games from all their matched comments."""
-        matched = self.spark.read.schema(FORUM_TABLES["matched"]).parquet(self.path("matched"))
-        matched = matched.where(F.col("game_id").isin(game_ids)).drop("batch")
-        posts = forum.forum_posts(forum.collapse_league_repeats(matched.select(*forum.MATCH_COLUMNS)), self.plays)
-        posts = self._replace(posts, "forum_posts", game_ids)
-        self._replace(timeline.activity_histogram(posts, 30), "histogram", game_ids)
-        seconds = detect.post_seconds(posts, LEXICONS)
-        self._replace(detect.burst_windows(seconds, self.detector), "bursts", game_ids)
-        votes = detect.vote(seconds, "hits_goal", (self.detector.classify_size,), self.detector)
-        cands = self._replace(detect.candidate_events(votes, self.detector.threshold), "candidates", game_ids)
-        self._replace(detect.cluster_predictions(cands, self.detector.gap, keep_last=True), "predictions", game_ids)
-
-    def start(self, landing_dir: str, checkpoint: str, files_per_batch: int = 2,
-              available_now: bool = True) -> StreamingQuery:
-        stream = read_landing(self.spark, landing_dir, COMMENTS, files_per_batch)
-        w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self._batch)
-        return _run(w, available_now)
+def forum_detection(tables: GameTables, landing_dir: str, checkpoint: str, files_per_batch: int = 2,
+                    available_now: bool = True) -> StreamingQuery:
+    """Posts, histogram, bursts, candidates and predictions of ``tables`` kept current as comment files land."""
+    stream = read_landing(tables.spark, landing_dir, COMMENTS, files_per_batch)
+    return _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(tables.add), available_now)
+
+
+def goal_confirmation(tables: GameTables, comments_dir: str, feeds_dir: str, checkpoint: str, files_per_batch: int = 2,
+                      available_now: bool = True) -> StreamingQuery:
+    """Predictions of ``tables`` confirmed or refuted as comment and live feed files land, in any order.
+
+    Both streams run as one, so a batch holds what arrived of either and no two batches work on a game at once.  An
+    answer is withdrawn when later rows change it.
+    """
+    rows = {"comment": (comments_dir, COMMENTS), "feed": (feeds_dir, LIVEFEEDS)}
+    streams = [read_landing(tables.spark, folder, schema, files_per_batch).select(
+        *(F.struct(*schema.fieldNames()).alias(c) if c == kind else F.lit(None).cast(rows[c][1]).alias(c) for c in rows))
+        for kind, (folder, schema) in rows.items()]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        comments, feeds = (batch.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in rows)
+        tables.add(comments, batch_id, feeds)
+
+    return _run(streams[0].unionByName(streams[1]).writeStream.option("checkpointLocation", checkpoint).foreachBatch(add), available_now)

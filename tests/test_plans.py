@@ -28,5 +28,5 @@ def _scan(text: str, table: str) -> str:
 def test_scans_are_pruned(spark, sf001):
     tweets = _scan(plan_text(queries.tweet_posts(spark, sf001)), "tweets")
     assert "mentions" not in tweets and "photos" not in tweets and "PushedFilters" in tweets
-    comments = _scan(plan_text(queries.comment_validation(spark, sf001)), "comments")
+    comments = _scan(plan_text(queries.approx_distinct_authors_per_channel(spark, sf001)), "comments")
     assert "retrieved_on" not in comments and "score" not in comments

@@ -113,17 +113,6 @@ def test_as_of_latest_goal(spark):
     assert lexicon.latest_goal_before(docs, gl).collect()[0].near_goal == 990
 
 
-def test_upsert_is_idempotent_and_order_free(spark, sf001):
-    from burstline.sources.readers import RawTables
-    c = RawTables(spark, sf001).comments()
-    once = forum.upsert_comments(None, c)
-    halves = c.randomSplit([0.5, 0.5], seed=3)
-    twice = forum.upsert_comments(forum.upsert_comments(None, halves[0]), halves[1])
-    again = forum.upsert_comments(once, c)
-    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
-    assert again.exceptAll(once).count() == 0 and once.count() == c.select("id").distinct().count()
-
-
 def test_lemmatize_map_and_table(spark):
     df = spark.createDataFrame([(1, ["goals", "scored", "goals", "x"]), (2, [])], "k int, tokens array<string>")
     by_map = [r.t for r in df.orderBy("k").select(T.lemmatize("tokens", {"goals": "goal", "scored": "score"}).alias("t")).collect()]
@@ -133,6 +122,12 @@ def test_lemmatize_map_and_table(spark):
     assert by_table == {1: ["goal", "score", "goal", "x"], 2: []}
 
 
+def test_lemmatized_rows_with_the_same_key_stay_apart(spark):
+    df = spark.createDataFrame([(1, ["goals"]), (1, ["goals"]), (1, ["a", "goals"]), (1, [])], "k int, tokens array<string>")
+    table = spark.createDataFrame([("goals", "goal")], "form string, lemma string")
+    assert sorted(r.tokens for r in lexicon.lemmatize_with_table(df, ["k"], "tokens", table).collect()) == [[], ["a", "goal"], ["goal"], ["goal"]]
+
+
 def test_team_document(spark, tmp_path):
     import json
 
