@@ -67,12 +67,6 @@ class Scan:
         total = np.append(np.uint64(0), np.cumsum(self.hash * up[: len(self.hash)], dtype=np.uint64))
         return mix((total[end] - total[begin]) * down[begin])
 
-    def runs_less_one(self, begin: int, end: int) -> np.ndarray:
-        """Hashes, as ``runs`` gives them, of a range as it is and without each of its words in turn."""
-        up, down = _up_to(len(self.hash) + 1)
-        total = np.append(np.uint64(0), np.cumsum(self.hash[begin:end] * up[: end - begin], dtype=np.uint64))
-        return mix(np.append(total[-1:], total[:-1] + (total[-1] - total[1:]) * down[1]))
-
     def shingles(self, k: int) -> Iterator[np.ndarray]:
         """For each text its k-word shingle hashes in order; a shorter text's whole sequence is its one shingle."""
         grams = self.grams(k)

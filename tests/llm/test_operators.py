@@ -113,6 +113,27 @@ def test_passages_need_no_sentence_marks(spark):
     assert found[3] == 90
 
 
+def test_changed_passages_within_sentences(spark):
+    plain = lambda words: prose(words).replace(".", "")
+    for between in (plain, prose):
+        passages = [between(60) for _ in range(60)]
+        texts = [f"{plain(43)} {p} {plain(40)}" for p in passages] + [f"{plain(31)} {edited(p, RNG.randrange(60))} {plain(37)}" for p in passages]
+        found = cut_words(spark, texts)
+        assert len(found) >= 54 and sorted(found.values())[len(found) // 2] == 60
+
+
+def test_long_changed_passages_are_cut_whole(spark):
+    passage = prose(120)
+    changed = edited(edited(edited(passage, 20), 61), 100)
+    assert cut_words(spark, [f"{prose(35)} {passage} {prose(40)}", f"{prose(44)} {changed} {prose(33)}"]) == {1: 120}
+
+
+def test_cutting_keeps_columns_with_any_name(spark):
+    passage = prose(60)
+    docs = spark.createDataFrame([(i, passage, "x", 1) for i in range(2)], "doc_id long, text string, passages string, cut_id int")
+    assert [tuple(r) for r in passage_dedup.without_repeats(docs).collect()] == [(0, passage, "x", 1)]
+
+
 def test_benchmark_leaks(spark):
     items = [prose(30), "too short", None, prose(20)]
     changed = items[0].split()
