@@ -18,6 +18,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -170,6 +171,12 @@ class PieceIds:
         return [b"".join(map(known.__getitem__, p)) + end for p in pieces]
 
 
+@cache
+def _piece_ids(model: str) -> PieceIds:
+    """One encoder for all tasks of a worker, which keeps the pieces it knows."""
+    return PieceIds(model)
+
+
 def write_archive(docs: DataFrame, model: str, end_id: int = 1, segment_tokens: int = 1 << 22) -> DataFrame:
     """Encode ``docs`` in ascending doc_id order; the written segments (part, seq, n_tokens, data), in (part, seq) order.
 
@@ -179,7 +186,7 @@ def write_archive(docs: DataFrame, model: str, end_id: int = 1, segment_tokens:
     end = np.array([end_id], "<u4").tobytes()
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = PieceIds(shared.value), TaskContext.get().partitionId()
+        encoder, part = _piece_ids(shared.value), TaskContext.get().partitionId()
         names: list[int] = []
         ids: list[bytes] = []
         size = seq = 0
