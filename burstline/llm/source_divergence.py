@@ -10,8 +10,10 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ class DivergenceConfig:
     """``top``: terms listed for each source.  ``held``: distinct chunks that a task holds before it passes its counts on."""
 
     top: int = 200
-    held: int = 1_000_000
+    held: int = 200_000
 
 
 _CHUNKS = "lang string, chunk string, docs long, low long, high long, sources array<string>, counts array<long>"
@@ -39,18 +41,25 @@ def chunk_counts(docs: DataFrame, held: int) -> DataFrame:
     A row also tells how many documents have the chunk, with the smallest and greatest of their doc_ids.
     """
 
-    def rows(found: dict) -> pd.DataFrame:
-        out = [(lang, chunk.decode("utf-8", "surrogatepass"), *spread, list(by), list(by.values()))
-               for lang, chunks in found.items() for chunk, (spread, by) in chunks.items()]
-        return pd.DataFrame(out, columns=["lang", "chunk", "docs", "low", "high", "sources", "counts"])
-
-    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(found: dict) -> pa.RecordBatch:
+        lists = [(lang, chunk, *spread, by) for lang, chunks in found.items() for chunk, (spread, by) in chunks.items()]
+        langs, chunks, docs, low, high, by = zip(*lists, strict=True) if lists else ((),) * 6
+        ends = pa.array(np.cumsum([0, *map(len, by)]), pa.int32())
+        return pa.RecordBatch.from_arrays([
+            pa.array(langs, pa.string()), pa.array(chunks, pa.binary()).cast(pa.string()), *(pa.array(x, pa.int64()) for x in (docs, low, high)),
+            pa.ListArray.from_arrays(ends, pa.array(list(chain.from_iterable(by)), pa.string())),
+            pa.ListArray.from_arrays(ends, pa.array(list(chain.from_iterable(x.values() for x in by)), pa.int64()))],
+            names=["lang", "chunk", "docs", "low", "high", "sources", "counts"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = defaultdict(dict), 0
-        for pdf in parts:
-            for doc_id, text, lang, source in zip(pdf["doc_id"].tolist(), pdf["text"], pdf["lang"], pdf["source"], strict=True):
+        for batch in batches:
+            texts = batch.column("text").cast(pa.binary())
+            ids, langs, sources = (batch.column(c).to_pylist() for c in ("doc_id", "lang", "source"))
+            for doc_id, text, lang, source in zip(ids, texts, langs, sources, strict=True):
                 chunks = found[lang]
                 size -= len(chunks)
-                for chunk, n in Counter(text.encode("utf-8", "surrogatepass").split()).items():  # bytes split at ASCII white space only
+                for chunk, n in Counter(text.as_py().split()).items():  # bytes split at ASCII white space only
                     known = chunks.get(chunk)
                     if known is None:
                         chunks[chunk] = [1, doc_id, doc_id], {source: n}
@@ -68,7 +77,7 @@ def chunk_counts(docs: DataFrame, held: int) -> DataFrame:
                     found, size = defaultdict(dict), 0
         yield rows(found)
 
-    return docs.mapInPandas(run, _CHUNKS)
+    return docs.mapInArrow(run, _CHUNKS)
 
 
 def term_counts(docs: DataFrame, cfg: DivergenceConfig) -> DataFrame:
@@ -78,14 +87,14 @@ def term_counts(docs: DataFrame, cfg: DivergenceConfig) -> DataFrame:
     chunks = stored(chunk_counts(numbered, cfg.held), "chunks")
     small = F.translate("chunk", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     split = chunks.select("chunk").distinct().select("chunk", F.regexp_extract_all(small, F.lit(TERM), 0).alias("terms"))
-    found = stored(chunks.join(split.where(F.size("terms") > 0), "chunk").drop("chunk"), "chunk-terms")
+    found = stored(chunks.join(split.where(F.size("terms") > 0).hint("shuffle_hash"), "chunk").drop("chunk"), "chunk-terms")
     # One or two documents with a chunk are its smallest and greatest; several such chunks of a term may add up to three.
     ids = F.when(F.col("docs") < 3, F.array_distinct(F.array("low", "high"))).otherwise(F.array(F.lit(None).cast("long")))
     spread = found.select("lang", F.explode("terms").alias("term"), "docs", ids.alias("ids")).select("lang", "term", "docs", F.explode("ids").alias("id"))
     kept = spread.groupBy("lang", "term").agg(F.max("docs").alias("docs"), F.count_distinct("id").alias("n")).where("docs >= 3 or n >= 3")
     uses = found.select("lang", "terms", F.inline(F.arrays_zip(F.col("sources").alias("source"), F.col("counts").alias("n"))))
     uses = uses.select("lang", F.explode("terms").alias("term"), "source", "n").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
-    return uses.join(kept.select("lang", "term"), ["lang", "term"])
+    return uses.join(kept.select("lang", "term").hint("shuffle_hash"), ["lang", "term"])
 
 
 def share(n: Column | str, total: str, terms: str) -> Column:
@@ -114,8 +123,7 @@ def pair_values(shares: DataFrame, groups: DataFrame) -> DataFrame:
     right = same.withColumnsRenamed({"source": "item", "p": "q"}).join(one, "lang").where("source <> item").select(
         "lang", "source", "item", (F.col("k") * distance("p0", "q")).alias("value"))
     by = shares.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p", F.col("none").alias("p0"))).alias("by")).where(F.size("by") > 1)
-    both = by.select("lang", "by", F.inline("by")).select("lang", "source", "p", "p0", F.inline(F.transform("by", lambda x: F.struct(
-        x["source"].alias("item"), x["p"].alias("q"), x["p0"].alias("q0"))))).where("source <> item")
+    both = by.select("lang", "by", F.inline("by")).select("lang", "source", "p", "p0", F.inline("by").alias("item", "q", "q0")).where("source <> item")
     both = both.select("lang", "source", "item", (distance("p", "q") - distance("p", "q0") - distance("p0", "q") + distance("p0", "q0")).alias("value"))
     sums = [x.groupBy("lang", "source", "item").agg(F.sum("value").alias("value")) for x in (flat, left, right, both)]
     every = sums[0].unionByName(sums[1]).unionByName(sums[2]).unionByName(sums[3])
