@@ -8,6 +8,7 @@ turns mistyped fields into nulls instead of failures.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +30,9 @@ def read_json_typed(spark: SparkSession, paths, schema: StructType, multiline: b
 
 
 def read_json_schema_file(spark: SparkSession, paths, schema_file: str, multiline: bool = False) -> DataFrame:
-    """JSON with a schema kept as a Spark JSON schema document."""
-    with open(schema_file, encoding="utf-8") as fh:
-        schema = StructType.fromJson(__import__("json").load(fh))
-    return read_json_typed(spark, paths, schema, multiline)
+    """JSON with a schema kept as a Spark JSON schema document, in any storage that Spark reads."""
+    document = spark.read.text(schema_file, wholetext=True).first()[0]
+    return read_json_typed(spark, paths, StructType.fromJson(json.loads(document)), multiline)
 
 
 def read_parquet_typed(spark: SparkSession, paths, schema: StructType, base_path: str | None = None) -> DataFrame:

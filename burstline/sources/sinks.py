@@ -36,7 +36,7 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 def export_json(df: DataFrame, path: str, order: list[str] | tuple[str, ...]) -> None:
     """A small report as one JSON-lines file, rows in ``order``."""
-    df.orderBy(*order).coalesce(1).write.mode("overwrite").json(path)
+    df.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").json(path)
 
 
 def written(df: DataFrame, path: str, keys: list[str] | tuple[str, ...] = ()) -> DataFrame:

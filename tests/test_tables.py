@@ -140,3 +140,14 @@ def test_approximate_top_words_stay_within_their_bound(spark):
         assert all(abs(n - exact[label, w]) <= 3.5 / tracked * total for w, n in top.items())
         limit = sorted((n for (useful, _), n in exact.items() if useful == label), reverse=True)[19] + 7 / tracked * total
         assert {w for (useful, w), n in exact.items() if useful == label and n > limit} <= set(top)
+
+
+def test_schema_file_and_ordered_export(spark, tmp_path):
+    from burstline.sources.readers import read_json_schema_file
+    from burstline.sources.sinks import export_json
+    df = spark.range(2000).select((F.col("id") * 7919 % 2000).alias("k"), F.lit("x").alias("v")).repartition(5)
+    export_json(df, str(tmp_path / "report"), ["k"])
+    (tmp_path / "schema.json").write_text(df.schema.json())
+    back = read_json_schema_file(spark, str(tmp_path / "report"), str(tmp_path / "schema.json"))
+    assert back.dtypes == df.dtypes and [r.k for r in back.coalesce(1).collect()] == list(range(2000))
+    assert len(list((tmp_path / "report").glob("part-*"))) == 1
