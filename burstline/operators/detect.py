@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from burstline.config import DetectorConfig
@@ -68,6 +68,17 @@ def _frames(sizes: Iterable[int]) -> list[int]:
     return sorted(ks)
 
 
+def _rises(cfg: DetectorConfig) -> list[Column]:
+    """For each size, whether activity rises within it, by the counts c<k> of posts in a window's first k seconds."""
+    conds = []
+    for z in cfg.sizes:
+        h = z // 2
+        left = F.col(f"c{h}") if h > 0 else F.lit(0)
+        right = F.col(f"c{z}") - left
+        conds.append(((left + right) >= z * cfg.rate) & (left < right * cfg.ratio))
+    return conds
+
+
 def burst_windows(seconds: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
     """Per game and window start, the first sub-window size whose activity rises.
 
@@ -100,12 +111,7 @@ def _bursts(seconds: DataFrame, cfg: DetectorConfig, at_middle: Mapping[str, str
         middle = by_s.rangeBetween(max(h - reach, 0), min(h + reach, cfg.size))
         cols |= {f"{name}_{h}": F.sum(c).over(middle) for name, c in at_middle.items()}
     w = starts.select("game_id", "s", *[v.alias(k) for k, v in cols.items()])
-    conds = []
-    for z in cfg.sizes:
-        h = z // 2
-        left = F.col(f"c{h}") if h > 0 else F.lit(0)
-        right = F.col(f"c{z}") - left
-        conds.append(((left + right) >= z * cfg.rate) & (left < right * cfg.ratio))
+    conds = _rises(cfg)
     size_col = F.coalesce(*[F.when(c, F.lit(z)) for c, z in zip(conds, cfg.sizes)])
     half_col = F.coalesce(*[F.when(c, F.lit(z // 2)) for c, z in zip(conds, cfg.sizes)])
     out = w.select(
@@ -191,3 +197,36 @@ def cluster_predictions(candidates: DataFrame, gap: int = 60, keep_last: bool =
         lone_last = (F.col("_chain") == F.col("_chains")) & (F.col("_k") == 1) & (F.col("_total") > 1)
         chains = chains.where(~lone_last)
     return chains.select(*part, F.floor((F.col("_first") + F.col("_last")) / 2).cast("bigint").alias(out))
+
+
+def first_detections(posts: DataFrame, goals: DataFrame, cfg: DetectorConfig = DEFAULT, tolerance: int = 180) -> DataFrame:
+    """When each goal was first pointed to by a candidate, had the posts been searched as they arrived.
+
+    ``posts`` carry their arrival time in ``retrieved_on``; ``goals`` are (game_id, event_index, goal_time).  Only windows with a
+    midpoint from a goal to ``tolerance`` seconds later are replayed: their counts add up in order of arrival, and the first
+    arrival after which a window passes the burst test and the vote is its time.
+    """
+    z, half = cfg.classify_size, cfg.classify_size // 2
+    outer = max(cfg.size, max(cfg.sizes))
+    hits = lexicon_hit(letter_tokens(F.col("body")), cfg.lexicon)
+    seconds = posts.select("game_id", F.unix_seconds("created_utc").alias("t"), "retrieved_on", hits.alias("hit")).groupBy(
+        "game_id", "t", "retrieved_on").agg(F.count("*").alias("n"), F.sum("hit").alias("hits"))
+    first = F.col("goal_time") - half
+    starts = goals.select("game_id", F.explode(F.sequence(first, first + tolerance)).alias("s")).distinct()
+    if cfg.step > 1:
+        starts = starts.where(F.pmod("s", F.lit(cfg.step)) == 0)
+    bucket = lambda c: F.floor(F.col(c) / (outer + 1))
+    starts = starts.withColumn("_bucket", F.explode(F.array(bucket("s"), bucket("s") + 1)))
+    at = F.col("t") - F.col("s")
+    near = seconds.withColumn("_bucket", bucket("t")).join(starts, ["game_id", "_bucket"]).where(at.between(0, outer))
+    by_arrival = Window.partitionBy("game_id", "s").orderBy("retrieved_on")
+    so_far = lambda cond, c: F.sum(F.when(cond, F.col(c)).otherwise(0)).over(by_arrival)
+    middle = (F.abs(at - half) < cfg.buffer) & (at <= cfg.size)
+    state = near.select("game_id", "s", "retrieved_on", *(so_far(at < k, "n").alias(f"c{k}") for k in _frames(cfg.sizes)),
+                        so_far(middle, "n").alias("n_posts"), so_far(middle, "hits").alias("n_hits"))
+    size = F.coalesce(*[F.when(c, F.lit(x)) for c, x in zip(_rises(cfg), cfg.sizes)])
+    passed = state.where((size == z) & (F.col("n_posts") > 0)).where(F.col("n_hits") / F.col("n_posts") > cfg.threshold)
+    found = passed.groupBy("game_id", (F.col("s") + half).alias("mid_window")).agg(F.min("retrieved_on").alias("_at"))
+    seen = goals.join(found, "game_id").where(F.col("mid_window").between(F.col("goal_time"), F.col("goal_time") + tolerance))
+    seen = seen.groupBy("game_id", "event_index").agg(F.min("_at").alias("detected_at"))
+    return goals.join(seen, ["game_id", "event_index"], "left").withColumn("delay", F.col("detected_at") - F.col("goal_time"))

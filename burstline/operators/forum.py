@@ -117,7 +117,8 @@ def prefix_columns(df: DataFrame, prefix: str, cols: Iterable[str]) -> DataFrame
 def thread_comments(comments: DataFrame, threads: DataFrame) -> DataFrame:
     """Followed-channel comments joined to the game thread they were posted in."""
     t = prefix_columns(threads, "sub_", THREAD_COLUMNS)
-    t = t.withColumn("_link", F.concat(F.lit("t3_"), F.col("sub_id")))
+    # A single thread may hold a tenth of all comments, so these stay where they are while the threads fit into memory.
+    t = sized_broadcast(t.withColumn("_link", F.concat(F.lit("t3_"), F.col("sub_id"))))
     joined = comments.join(t, comments["link_id"] == t["_link"])
     return joined.select(*COMMENT_FIELDS, *[f"sub_{c}" for c in THREAD_COLUMNS])
 
@@ -199,15 +200,17 @@ def match_comments(comments: DataFrame, threads: DataFrame, channels: DataFrame,
     return match_to_links(comments, thread_links(threads, channels, teams, games, zone))
 
 
-def collapse_league_repeats(matched: DataFrame) -> DataFrame:
+def collapse_league_repeats(matched: DataFrame, also: Iterable[str] = ()) -> DataFrame:
     """Posts from matched comments; exact repeats collapse in the league channel, elsewhere all stay.
 
+    ``also`` names further comment columns to keep.
+
     The collapse is one aggregate over whole rows, which combines map-side and
     then re-expands the kept multiplicities, so the league thread's volume
     never lands on one key.  Outside the league channel only the columns of
     the post layout take part, so those rows shuffle no unused columns.
     """
-    kept = {"body", "subreddit", "id"}
+    kept = {"body", "subreddit", "id", *also}
     slim = matched.select(*[
         F.when(F.col("league"), F.col(c)).alias(c) if c in COMMENT_FIELDS and c not in kept else F.col(c)
         for c in MATCH_COLUMNS
@@ -225,6 +228,7 @@ def collapse_league_repeats(matched: DataFrame) -> DataFrame:
         F.col("id").alias("comment_id"),
         matchup(F.col("away_team_name"), F.col("home_team_name")).alias("gname"),
         F.col("thread_day").alias("date"),
+        *also,
     )
 
 
@@ -318,3 +322,43 @@ def latest_crawls(comments: DataFrame) -> DataFrame:
     others = [c for c in COMMENT_FIELDS if c not in ("retrieved_on", "score", "body", "id")]
     order = F.struct("retrieved_on", "score", "body", *others)
     return comments.groupBy("id").agg(F.max_by(F.struct(*COMMENT_FIELDS), order).alias("r")).select("r.*")
+
+
+def thread_comment_gaps(threads: DataFrame, submissions: DataFrame, comments: DataFrame) -> DataFrame:
+    """Comments that each thread reports, and how many of them the dump holds.
+
+    A thread's count is as old as its crawl, so only comments written by then are held against it.  All
+    crawls of a comment count once.
+    """
+    crawled = submissions.select("id", F.col("retrieved_on").alias("_crawled"))
+    t = threads.join(crawled, "id").select("id", "subreddit", F.col("num_comments").alias("reported"), "_crawled")
+    link = F.concat(F.lit("t3_"), F.col("id")).alias("link_id")
+    rows = comments.select("link_id", F.col("id").alias("_comment"), epoch_text_seconds("created_utc").alias("_t"))
+    rows = rows.join(sized_broadcast(t.select(link)), "link_id", "left_semi")
+    each = rows.groupBy("link_id", "_comment").agg(F.min("_t").alias("_t"))
+    j = t.withColumn("link_id", link).join(each, "link_id", "left")
+    found = j.groupBy("id", "subreddit", "reported").agg(
+        F.count("_comment").alias("found"), F.count_if(F.col("_t") <= F.col("_crawled")).alias("found_when_counted"))
+    gap = F.col("reported") - F.col("found_when_counted")
+    return found.withColumn("missing", F.when(gap < 0, 0).otherwise(gap))
+
+
+def recovered_posts(comments: DataFrame, matched: DataFrame, channels: DataFrame, teams: DataFrame, games: DataFrame,
+                    plays: DataFrame, zone: str = DAY_ZONE) -> DataFrame:
+    """Labelled posts from comments of a team's channel during its games that thread matching (``matched``) missed.
+
+    ``comments`` holds each comment once.  Games meet them by team and hour, so a comment is only looked up in games of its time.
+    """
+    team = F.broadcast(teams.select(F.col("id").alias("team_id"), F.col("name").alias("team")))
+    of_team = F.broadcast(channels.select(F.col("channel").alias("subreddit"), "team_id").join(team, "team_id").drop("team_id"))
+    hour = lambda t: F.floor(t / 3600)
+    start, end = F.unix_seconds("start_time"), F.unix_seconds("end_time")
+    sides = game_sides(games, zone).where(start < end).select(
+        "game_id", "home_team_name", "away_team_name", "start_time", "end_time", "team", F.explode(F.sequence(hour(start), hour(end))).alias("_hour"))
+    c = comments.select("id", "body", "subreddit", epoch_text_seconds("created_utc").alias("_t")).withColumn("_hour", hour(F.col("_t")))
+    j = c.join(of_team, "subreddit").join(sized_broadcast(sides), ["team", "_hour"]).where((F.col("_t") > start) & (F.col("_t") < end))
+    posts = j.select(
+        "game_id", "body", F.timestamp_seconds("_t").alias("created_utc"), "home_team_name", "away_team_name", "subreddit",
+        F.col("id").alias("comment_id"), matchup(F.col("away_team_name"), F.col("home_team_name")).alias("gname"),
+        zone_date("start_time", zone).alias("date"))
+    return forum_posts(posts.join(matched.select("game_id", "comment_id"), ["game_id", "comment_id"], "left_anti"), plays)

@@ -104,3 +104,24 @@ def game_post_volume(games: DataFrame, forum: DataFrame, tweets: DataFrame, play
     g = plays.where(F.col("event_name") == "Goal").groupBy("game_id").agg(F.count(F.lit(1)).alias("goals"))
     out = games.select("game_id").join(f, ["game_id"], "left").join(t, ["game_id"], "left").join(g, ["game_id"], "left")
     return out.select("game_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("forum_posts", "tweet_posts", "goals")])
+
+
+def play_reactions(posts: DataFrame, plays: DataFrame, before: int = 60, after: int = 180) -> DataFrame:
+    """Posts at every second from ``before`` a play to ``after`` it, by kind of play and source of the posts.
+
+    Posts are counted by second first, so their number doesn't matter to the join.
+    """
+    width = before + after + 1
+    n = F.count(F.lit(1))
+    seconds = posts.groupBy("game_id", source_of().alias("source"), F.unix_seconds("created_utc").alias("t")).agg(n.alias("n"))
+    kinds = plays.where("event_name is not null and event_datetime is not null").groupBy(
+        "game_id", "event_name", F.unix_seconds("event_datetime").alias("play")).agg(n.alias("k"))
+    first = F.floor((F.col("play") - before) / width)
+    near = kinds.withColumn("bucket", F.explode(F.array(first, first + 1)))
+    offset = (F.col("t") - F.col("play")).cast("int")
+    pairs = seconds.withColumn("bucket", F.floor(F.col("t") / width)).join(near, ["game_id", "bucket"]).withColumn("second_offset", offset)
+    key = ["event_name", "source", "second_offset"]
+    counts = pairs.where(F.col("second_offset").between(-before, after)).groupBy(*key).agg(F.sum(F.col("n") * F.col("k")).alias("posts"))
+    known = kinds.join(seconds.select("game_id", "source").distinct(), "game_id").groupBy("event_name", "source").agg(F.sum("k").alias("plays"))
+    grid = known.withColumn("second_offset", F.explode(F.sequence(F.lit(-before), F.lit(after))))
+    return grid.join(counts, key, "left").select(*key, "plays", F.coalesce("posts", F.lit(0)).alias("posts"))

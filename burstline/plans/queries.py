@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstline.config import WINDOW_SIZES, DetectorConfig
-from burstline.operators import detect, evaluate, forum, games, lexicon, timeline, tweets
+from burstline.functions.timefn import epoch_text_seconds
+from burstline.operators import channel_events, detect, evaluate, forum, games, lexicon, timeline, tweets
 from burstline.plans.chain import SOURCES, Chain
 from burstline.plans.maintained import GameTables, changed_games
 from burstline.schemas import COMMENT_FIELDS, COMMENTS
@@ -130,6 +131,20 @@ def unmatched_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     return forum.unmatched_threads(c.threads, c.raw.channels(), c.raw.teams(), c.games)
 
 
+def thread_comment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments that live game threads report against those in the dump, to find games with missing data."""
+    c = Chain(spark, data_dir)
+    return forum.thread_comment_gaps(c.threads, c.raw.submissions(), c.raw.comments())
+
+
+def recovered_game_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Posts of team channels during games that no live game thread holds, written by game."""
+    c = Chain(spark, data_dir)
+    comments = forum.filter_channels(forum.latest_crawls(c.raw.comments()), c.raw.channels())
+    posts = forum.recovered_posts(comments, c.matched_comments, c.raw.channels(), c.raw.teams(), c.games, c.plays)
+    return _table(posts, "recovered-posts", ("game_id",), out_dir)
+
+
 def comment_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored comment table: the latest crawl of every comment id."""
     return KeyedTable(spark, path, COMMENTS, "id", forum.latest_crawls)
@@ -264,6 +279,23 @@ def goal_detection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.goal_report(c.goals, {s: c.predictions(s) for s in SOURCES}, c.score.tolerance)
 
 
+def goal_detection_delay(spark: SparkSession, data_dir: str, tolerance: int = 180) -> DataFrame:
+    """How soon after each official goal a live system would have pointed to it, by the order in which comments arrived."""
+    c = Chain(spark, data_dir)
+    matched = forum.match_comments(forum.filter_channels(c.raw.comments(), c.raw.channels()), c.threads, c.raw.channels(), c.raw.teams(), c.games)
+    goals = c.plays.where("event_name = 'Goal' and event_datetime is not null").select(
+        "game_id", "event_index", F.unix_seconds("event_datetime").alias("goal_time"))
+    return detect.first_detections(forum.collapse_league_repeats(matched, ["retrieved_on"]), goals, c.detector, tolerance)
+
+
+def channel_event_detection(spark: SparkSession, data_dir: str, stopwords: tuple[str, ...] = (), out_dir: str | None = None) -> DataFrame:
+    """Events in any followed channel at any time, each with its most telling words, written."""
+    c = Chain(spark, data_dir)
+    rows = forum.filter_channels(forum.latest_crawls(c.raw.comments()), c.raw.channels())
+    comments = stored(rows.select("subreddit", epoch_text_seconds("created_utc").alias("t"), "body").where("t is not null"), "comments")
+    return _table(channel_events.channel_events(comments, c.detector, stopwords=stopwords), "channel-event-table", (), out_dir)
+
+
 def detector_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season scored with the window size and threshold that do best on the other seasons."""
     c = Chain(spark, data_dir)
@@ -364,6 +396,12 @@ def activity_histogram(spark: SparkSession, data_dir: str, source: str = "forum"
     return timeline.activity_histogram(Chain(spark, data_dir).posts(source), 30)
 
 
+def play_reaction_curve(spark: SparkSession, data_dir: str, before: int = 60, after: int = 180) -> DataFrame:
+    """Posting second by second around each kind of play, to set label horizons and match tolerances."""
+    c = Chain(spark, data_dir)
+    return timeline.play_reactions(c.all_posts, c.plays, before, after)
+
+
 def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.activity_summary(Chain(spark, data_dir).all_posts)
 
