@@ -515,6 +515,62 @@ LANDED_GAME_IDS_SQL = (
 )
 
 # Query name -> statement.
+
+_TIME = r"TRY_CAST(regexp_extract(c.created_utc, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT)"
+STAGES["latest"] = COMMENT_UPSERT_SQL
+THREAD_COMMENT_GAPS_SQL = compose(rf"""
+SELECT id, subreddit, reported, found, found_when_counted, CASE WHEN reported IS NOT NULL THEN greatest(reported - found_when_counted, 0) END AS missing
+FROM (SELECT t.id, t.subreddit, t.num_comments AS reported,
+             (SELECT count(DISTINCT c.id) FROM comments c WHERE c.link_id = 't3_' || t.id) AS found,
+             (SELECT count(DISTINCT c.id) FROM comments c WHERE c.link_id = 't3_' || t.id AND {_TIME} <= s.retrieved_on) AS found_when_counted
+      FROM threads t JOIN submissions s ON s.id = t.id)""", ["threads"])
+STAGES["recovered"] = rf"""
+SELECT g.game_id, c.body, make_timestamp({_TIME} * 1000000) AS created_utc, g.home_team_name, g.away_team_name, c.subreddit, c.id AS comment_id,
+       replace(g.away_team_name || '_at_' || g.home_team_name, ' ', '_') AS gname, g.game_day AS date
+FROM latest c JOIN channels ch ON ch.channel = c.subreddit JOIN teams tm ON tm.id = ch.team_id
+JOIN mgames g ON tm.name IN (g.home_team_name, g.away_team_name) AND {_TIME} > epoch(g.start_time) AND {_TIME} < epoch(g.end_time)
+WHERE NOT EXISTS (SELECT 1 FROM matched m WHERE m.game_id = g.game_id AND m.comment_id = c.id)
+"""
+STAGES["recovered_posts"] = STAGES["forum_posts"].replace("FROM matched m", "FROM recovered m")
+RECOVERED_GAME_POSTS_SQL = compose("SELECT * FROM recovered_posts", [*_FORUM[:-1], "latest", "recovered", "recovered_posts"])
+PLAY_REACTION_CURVE_SQL = compose("""
+SELECT event_name, source, CAST(o AS INTEGER) AS second_offset, count(DISTINCT (game_id, event_index)) AS plays,
+       CAST(sum(CASE WHEN t - play = o THEN n ELSE 0 END) AS BIGINT) AS posts
+FROM (SELECT p.game_id, p.event_index, p.event_name, epoch(p.event_datetime) AS play, a.source, a.t, a.n FROM plays p
+      JOIN (SELECT game_id, CASE WHEN subreddit = 'twitter' THEN 'twitter' ELSE 'forum' END AS source, epoch(created_utc) AS t, count(*) AS n
+            FROM all_posts GROUP BY ALL) a ON a.game_id = p.game_id
+      WHERE p.event_name IS NOT NULL AND p.event_datetime IS NOT NULL), range(-60, 181) r(o)
+GROUP BY event_name, source, o""", _BOTH)
+STAGES["channel_posts"] = rf"""
+SELECT c.subreddit AS game_id, make_timestamp({_TIME} * 1000000) AS created_utc, c.body
+FROM latest c WHERE c.subreddit IN (SELECT channel FROM channels) AND {_TIME} IS NOT NULL
+"""
+STAGES["spans"] = r"""
+SELECT game_id, min(window_start) AS event_start, max(window_start + valid_window_size) AS event_end
+FROM (SELECT *, sum(fresh) OVER (PARTITION BY game_id ORDER BY mid_window RANGE UNBOUNDED PRECEDING) AS chain
+      FROM (SELECT b.*, CAST(NOT EXISTS (SELECT 1 FROM bursts o WHERE o.game_id = b.game_id AND o.mid_window < b.mid_window
+                                         AND o.mid_window > b.mid_window - 60) AS INTEGER)
+                        / (SELECT count(*) FROM bursts o WHERE o.game_id = b.game_id AND o.mid_window = b.mid_window) AS fresh FROM bursts b))
+GROUP BY game_id, round(chain)
+"""
+STAGES["event_words"] = r"""
+SELECT game_id, event_start, word, count(*) AS n FROM (
+  SELECT e.game_id, e.event_start, unnest(regexp_extract_all(lower(coalesce(ps.body, '')), '[\p{L}\p{Nd}_]+')) AS word
+  FROM spans e JOIN ps ON ps.game_id = e.game_id AND ps.t >= e.event_start AND ps.t < e.event_end) GROUP BY ALL
+"""
+STAGES["telling_words"] = r"""
+SELECT game_id, event_start, list(word ORDER BY score DESC, word)[1:10] AS top_words
+FROM (SELECT *, round(n * ln(((SELECT count(*) FROM spans) + 1) / (count(*) OVER (PARTITION BY word) + 1)), 9) AS score FROM event_words)
+GROUP BY game_id, event_start
+"""
+CHANNEL_EVENT_DETECTION_SQL = compose("""
+SELECT e.game_id AS subreddit, e.event_start, e.event_end,
+       (SELECT count(*) FROM ps WHERE ps.game_id = e.game_id AND ps.t >= e.event_start AND ps.t < e.event_end) AS comments,
+       coalesce(w.top_words, []) AS top_words
+FROM spans e LEFT JOIN telling_words w ON w.game_id = e.game_id AND w.event_start = e.event_start""",
+    ["latest", "channel_posts", *_DETECT[:5], "spans", "event_words", "telling_words"], posts="channel_posts")
+
+
 ORACLES: dict[str, str] = {
     "games_from_linescores": GAMES_FROM_LINESCORES_SQL,
     "plays_from_livefeeds": PLAYS_FROM_LIVEFEEDS_SQL,
@@ -568,4 +624,8 @@ ORACLES: dict[str, str] = {
     "window_documents_distinct_posts": WINDOW_DOCUMENTS_DISTINCT_POSTS_SQL,
     "activity_summary": ACTIVITY_SUMMARY_SQL,
     "prediction_scores_with_empty_games": PREDICTION_SCORES_WITH_EMPTY_GAMES_SQL,
+    "thread_comment_gaps": THREAD_COMMENT_GAPS_SQL,
+    "recovered_game_posts": RECOVERED_GAME_POSTS_SQL,
+    "play_reaction_curve": PLAY_REACTION_CURVE_SQL,
+    "channel_event_detection": CHANNEL_EVENT_DETECTION_SQL,
 }

@@ -155,3 +155,36 @@ def test_settings_of_a_season_come_from_the_other_seasons(spark):
     got = {r.season: (r.window_size, r.games_scored, r.mean_precision) for r in
            evaluate.cross_validate(scores, seasons, [(6,), (10,)], "window_size int").collect()}
     assert got == {"2019": (6, 1, 0.1), "2020": (10, 1, 0.5), "2021": (10, 0, None)}
+
+
+def test_goals_are_detected_at_the_first_arrival_that_makes_a_candidate(spark):
+    rng = random.Random(3)
+    posts = [(rng.choice([rng.randint(0, 60), rng.randint(25, 60)]), rng.randint(100, 160), rng.random() < 0.3) for _ in range(150)]
+    # Late posts before the midpoints undo what earlier arrivals showed.
+    posts += [(rng.randint(0, 25), 170, False) for _ in range(200)]
+    times = {"g1": [(0, 10), (1, 10), (2, 45), (3, 400)], "g2": [(0, 10)]}
+
+    def detected(goal):
+        for now in sorted({arrived for _, arrived, _ in posts}):
+            seen = [(t, hit) for t, arrived, hit in posts if arrived <= now]
+            for size, mid in brute_force([t for t, _ in seen]).values():
+                votes = [hit for t, hit in seen if t == mid]
+                if size == 60 and goal <= mid <= goal + 30 and votes and sum(votes) / len(votes) > 0.2:
+                    return now
+        return None
+
+    df = spark.createDataFrame([("g1", BASE + t, arrived, "a goal" if hit else "x") for t, arrived, hit in posts],
+                               "game_id string, t long, retrieved_on long, body string").withColumn("created_utc", F.timestamp_seconds("t"))
+    goals = spark.createDataFrame([(g, i, BASE + t) for g, ts in times.items() for i, t in ts], "game_id string, event_index int, goal_time long")
+    got = {(r.game_id, r.event_index): r.detected_at for r in detect.first_detections(df, goals, tolerance=30).collect()}
+    assert got == {(g, i): detected(t) if g == "g1" else None for g, ts in times.items() for i, t in ts}
+    assert got["g1", 0] is not None and got["g1", 3] is None
+
+
+def test_channel_bursts_reach_over_midnight(spark):
+    from burstline.operators.channel_events import DAY, channel_bursts
+    rng = random.Random(5)
+    times = [DAY * 20000 + rng.randint(-90, 90) for _ in range(250)]
+    df = spark.createDataFrame([("c", t, "x") for t in times], "subreddit string, t long, body string")
+    got = {r.window_start: (r.valid_window_size, r.mid_window) for r in channel_bursts(df).collect()}
+    assert got == brute_force(times) and min(got) < DAY * 20000 <= max(got)
