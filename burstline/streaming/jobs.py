@@ -6,7 +6,8 @@ stream source and a checkpoint, so a stopped job resumes where it left off.
 * Ingest jobs append through the file sink, which commits each micro-batch
   exactly once.
 * Count jobs keep their counts in the stream's state (no watermark, so late
-  rows still update their key) and replace their output table each batch.
+  rows still update their key).  A batch writes only the rows that it changed, into
+  partitions of its own; ``current`` reads each row's latest version.
 * Forum detection and goal confirmation hand each micro-batch to ``GameTables``,
   which reworks only the games it touches.  Replaying a batch rewrites the same
   partitions, so no row is lost or repeated after a restart.
@@ -14,7 +15,9 @@ stream source and a checkpoint, so a stopped job resumes where it left off.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +26,7 @@ from burstline.operators import forum
 from burstline.operators import tweets as tweet_ops
 from burstline.plans.maintained import GameTables
 from burstline.schemas import COMMENTS, LIVEFEEDS, TWEETS
+from burstline.sources.sinks import write_partitioned
 
 
 def read_landing(spark: SparkSession, landing_dir: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -37,6 +41,21 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return q
 
 
+def _write_changes(rows: DataFrame, out_dir: str, day: Column, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Run a stream whose batches add their changed rows to ``out_dir`` by day and batch; a repeated batch replaces itself."""
+    def add(changed: DataFrame, batch: int) -> None:
+        write_partitioned(changed.select("*", day.alias("_day"), F.lit(batch).alias("_batch")), out_dir, ["_day", "_batch"])
+
+    return _run(rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(add), available_now)
+
+
+def current(spark: SparkSession, path: str, key: Iterable[str]) -> DataFrame:
+    """The latest version of each row, by ``key``, of a table that a count job writes."""
+    versions = spark.read.parquet(path)
+    columns = [c for c in versions.columns if c not in ("_day", "_batch")]
+    return versions.groupBy(*key).agg(F.max_by(F.struct(*columns), "_batch").alias("row")).select("row.*")
+
+
 def comment_ingest(spark: SparkSession, landing_dir: str, channels: DataFrame, out_dir: str, checkpoint: str,
                    files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Followed-channel comments appended by year, exactly once per landed row."""
@@ -54,9 +73,7 @@ def channel_activity(spark: SparkSession, landing_dir: str, channels: DataFrame,
     counts = raw.groupBy(
         "subreddit", F.date_trunc("minute", F.timestamp_seconds(epoch_text_seconds("created_utc"))).alias("minute")
     ).agg(F.count(F.lit(1)).alias("posts"))
-    w = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, _: df.write.mode("overwrite").parquet(out_dir))
-    return _run(w, available_now)
+    return _write_changes(counts, out_dir, F.to_date("minute"), checkpoint, available_now)
 
 
 def tweet_posts(spark: SparkSession, landing_dir: str, games: DataFrame, plays: DataFrame, out_dir: str,
@@ -65,9 +82,7 @@ def tweet_posts(spark: SparkSession, landing_dir: str, games: DataFrame, plays:
     tw = read_landing(spark, landing_dir, TWEETS, files_per_batch)
     in_games = tweet_ops.tweets_in_games(tw, games)
     posts = tweet_ops.tweet_posts(in_games, plays)
-    w = posts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, _: df.write.mode("overwrite").parquet(out_dir))
-    return _run(w, available_now)
+    return _write_changes(posts, out_dir, F.to_date("created_utc"), checkpoint, available_now)
 
 
 def forum_detection(tables: GameTables, landing_dir: str, checkpoint: str, files_per_batch: int = 2,
