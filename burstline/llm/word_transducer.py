@@ -19,6 +19,7 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstline.config import checkpoint_root
+from burstline.sources.scratch import stored
 
 # How byte-level BPE cuts a text into pieces.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -64,17 +66,25 @@ class Merges:
     def merge(self, piece: str) -> list[int]:
         """Join the neighbours that rank first, leftmost first, until no rule applies."""
         parts = [self.letters[b] for b in piece.encode("utf-8", "surrogatepass")]
-        rank, never = self.order.get, len(self.order)
-        ranks = [rank(p, never) for p in zip(parts, parts[1:])]
-        while ranks and (best := min(ranks)) < never:
-            i = ranks.index(best)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank((parts[i - 1], parts[i]), never)
-            if i < len(ranks):
-                ranks[i] = rank((parts[i], parts[i + 1]), never)
-        return [self.vocab[p] for p in parts]
+        rank, last = self.order.get, len(parts)
+        before, after = list(range(-1, last - 1)), list(range(1, last + 1))
+        heap = [(r, i) for i, pair in enumerate(zip(parts, parts[1:])) if (r := rank(pair)) is not None]
+        heapify(heap)
+        while heap:
+            r, i = heappop(heap)
+            j = after[i]
+            if j == last or rank((parts[i], parts[j])) != r:  # one of the two has been joined since
+                continue
+            parts[i] += parts[j]
+            parts[j] = ""
+            k = after[i] = after[j]
+            if k < last:
+                before[k] = i
+                if (r := rank((parts[i], parts[k]))) is not None:
+                    heappush(heap, (r, i))
+            if (h := before[i]) >= 0 and (r := rank((parts[h], parts[i]))) is not None:
+                heappush(heap, (r, h))
+        return [self.vocab[p] for p in parts if p]
 
     def ids(self, word: str) -> list[int]:
         """Ids of a word and the white space before it."""
@@ -212,8 +222,9 @@ def frequent_words(docs: DataFrame, most: int) -> list[str]:
         yield pd.DataFrame(counts.items(), columns=["word", "n"])
 
     counts = docs.select("text").mapInPandas(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    rows = counts.where("n > 1 and length(word) < 64 and word rlike '^[^\\\\s]+$'").orderBy(F.desc("n"), "word").limit(most).collect()
-    return [f" {r.word}" for r in rows]
+    top = counts.where("n > 1 and length(word) < 64 and word rlike '^[^\\\\s]+$'").orderBy(F.desc("n"), "word").limit(most)
+    # Written first, so that the driver gets the chosen words only and not those of every partition.
+    return [f" {r.word}" for r in stored(top, "frequent-words").orderBy(F.desc("n"), "word").collect()]
 
 
 def share_lexicon(spark: SparkSession, data: bytes) -> str:
