@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -26,14 +26,13 @@ REMEMBERED = 400_000
 
 @dataclass(frozen=True)
 class ToxicityConfig:
-    """``samples``: most labelled documents a class that learning uses.  ``terms``: most terms in the word list.
+    """``samples``: most labelled documents a class that learning uses.
 
-    A term occurs in ``support`` toxic samples at least and ``lift`` times as often there as elsewhere.  ``fuzzy``: least length of a
+    A term of the word list occurs in ``support`` toxic samples at least and ``lift`` times as often there as elsewhere.  ``fuzzy``: least length of a
     term that may be misspelled.  ``window``: words on either side of a match in which quotation marks count.
     """
 
     samples: int = 6000
-    terms: int = 400
     support: int = 5
     lift: float = 20.0
     fuzzy: int = 5
@@ -143,8 +142,9 @@ def features(counts: np.ndarray) -> np.ndarray:
 def _sample(docs: DataFrame, labels: DataFrame, learn: Column, cfg: ToxicityConfig) -> tuple[DataFrame, dict[int, float]]:
     """Texts of the sampled labelled documents, and how many documents each sample of a class stands for."""
     own = labels.where(learn).where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = own.withColumn("r", rank).where(F.col("r") <= cfg.samples).select("doc_id", "toxic")
+    # A sorted limit for each class, so tasks pass on no more than the sample.
+    clean, toxic = (own.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(cfg.samples) for k in (0, 1))
+    chosen = clean.union(toxic)
     share = {t: max(1.0, n / cfg.samples) for t, n in own.groupBy("toxic").count().collect()}
     # Two classes of cfg.samples ids at most.
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text"), share
@@ -175,14 +175,15 @@ def learn_terms(sample: DataFrame, cfg: ToxicityConfig) -> dict[str, bool]:
     side = lambda k: F.sum(F.when(F.col("toxic") == k, F.col("n")).otherwise(0))
     rows = (_term_counts(sample).groupBy("term", "stem").agg(side(1).alias("pos"), side(0).alias("neg"))
             .where((F.col("pos") >= cfg.support) & (ratio >= cfg.lift))
-            .orderBy(F.desc("pos"), F.length("term").desc(), "stem", "term").limit(cfg.terms * 20).collect())
+            .orderBy(F.desc("pos"), F.length("term").desc(), "stem", "term").collect())
     terms: dict[str, bool] = {}
+    longer: set[tuple[str, int]] = set()  # beginnings of the terms so far, with the number of toxic samples
     for r in rows:
         covered = any(terms.get(r.term[:k]) for k in range(4, len(r.term) + 1))
         # A stem that says no more than a longer term already in the list is left out.
-        same = r.stem and any(t.startswith(r.term) and p == r.pos for t, p in ((x.term, x.pos) for x in rows if x.term in terms))
-        if not covered and not same and len(terms) < cfg.terms:
+        if not covered and not (r.stem and (r.term, r.pos) in longer):
             terms[r.term] = r.stem
+            longer.update((r.term[:k], r.pos) for k in range(4, len(r.term) + 1))
     return terms
 
 
