@@ -166,13 +166,19 @@ def spans(texts: list[bytes], span: int) -> tuple[np.ndarray, np.ndarray, np.nda
 def train(docs: DataFrame, learn: Column, cfg: NetworkConfig = NetworkConfig()) -> ByteNetwork | None:
     """A network from rows that match ``learn`` and have a text and a lang; None if there are none.
 
-    Each language gives ``cfg.samples`` excerpts at most, picked by a hash of the text, from anywhere in it.  Copies of a text count once.
+    Texts are cut into excerpts from end to end.  A hash picks ``cfg.samples`` of them for each language, from all its texts; copies of a
+    text count once.
     """
-    mark = F.xxhash64("text")
-    part = F.expr(f"substring(text, int(pmod(xxhash64(text), greatest(length(text) - {cfg.excerpt}, 0) + 1)) + 1, {cfg.excerpt})")
-    rows = docs.where(learn).where("lang is not null and text rlike '\\\\p{L}'").select("lang", mark.alias("m"), part.alias("part")).dropDuplicates(["lang", "m"])
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("m"))
-    rows = rows.withColumn("r", rank).where(F.col("r") <= cfg.samples).select("lang", "part").orderBy("lang", "m").collect()
+    size, mark = cfg.excerpt, F.xxhash64("text").alias("m")
+    known = docs.where(learn).where("lang is not null and text rlike '\\\\p{L}'")
+    parts = known.select("lang", mark, F.ceil(F.length("text") / size).alias("n")).distinct().select("lang", "m", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("m", "i"), "m", "i"))
+    chosen = parts.withColumn("r", rank).where(F.col("r") <= cfg.samples).drop("r")
+    # The last excerpt of a longer text ends with it.
+    start = F.greatest(F.least(F.col("i") * size, F.length("text") - size), F.lit(0)).cast("int")
+    # At most cfg.samples rows a language.
+    found = known.select("lang", mark, "text").join(F.broadcast(chosen), ["lang", "m"]).select("lang", "m", "i", F.substring("text", start + 1, F.lit(size)).alias("part"))
+    rows = found.where("part rlike '\\\\p{L}'").dropDuplicates(["lang", "m", "i"]).orderBy("lang", "m", "i").collect()
     if not rows:
         return None
     return ByteNetwork(sorted({r.lang for r in rows}), cfg).fit([r.part for r in rows], [r.lang for r in rows])
