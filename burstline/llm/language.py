@@ -27,7 +27,7 @@ class NetworkConfig:
 
     units: int = 12
     span: int = 64
-    samples: int = 400
+    samples: int = 800
     excerpt: int = 320
     epochs: int = 3
     batch: int = 128
