@@ -262,3 +262,16 @@ def test_network_tells_languages_apart(spark):
     got = {r.doc_id: r for r in language.identify(docs, net).collect()}
     assert all(got[i].lang_pred == rows[i][2] for i in range(80))
     assert (got[80].lang_pred, got[81].lang_pred, got[80].score) == ("und", "und", 0)
+
+
+def test_long_words_merge_as_in_the_library():
+    from tokenizers import Tokenizer
+
+    from burstline.llm import word_transducer
+    model = word_transducer.read_model()
+    merges, library = word_transducer.Merges(model), Tokenizer.from_str(model)
+    library.no_truncation()
+    rng = random.Random(4)
+    for size in (*range(1, 60), 50_000):
+        word = "".join(rng.choices("aabeinorstß漢", k=size))
+        assert merges.ids(word) == library.encode(word, add_special_tokens=False).ids
