@@ -14,14 +14,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from burstline.sources.scratch import stored
 
 # Letters A-Z and all characters beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-ONE = 1_000_000_000
 
 
 @dataclass(frozen=True)
@@ -29,7 +28,7 @@ class DivergenceConfig:
     """``top``: terms listed for each source.  ``held``: distinct chunks that a task holds before it passes its counts on."""
 
     top: int = 200
-    held: int = 200_000
+    held: int = 400_000
 
 
 _CHUNKS = "lang string, chunk string, docs long, low long, high long, sources array<string>, counts array<long>"
@@ -80,8 +79,8 @@ def chunk_counts(docs: DataFrame, held: int) -> DataFrame:
     return docs.mapInArrow(run, _CHUNKS)
 
 
-def term_counts(docs: DataFrame, cfg: DivergenceConfig) -> DataFrame:
-    """(lang, term, source, n): occurrences n of the terms that three documents of a language have at least."""
+def term_counts(docs: DataFrame, sources: DataFrame, cfg: DivergenceConfig) -> DataFrame:
+    """(lang, term, uses): occurrences n by source number ``at`` of the terms that three documents of a language have at least."""
     # Written below, so that a row keeps its number; repeated doc_ids are documents of their own.
     numbered = docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", "lang", "source")
     chunks = stored(chunk_counts(numbered, cfg.held), "chunks")
@@ -94,40 +93,84 @@ def term_counts(docs: DataFrame, cfg: DivergenceConfig) -> DataFrame:
     kept = spread.groupBy("lang", "term").agg(F.max("docs").alias("docs"), F.count_distinct("id").alias("n")).where("docs >= 3 or n >= 3")
     uses = found.select("lang", "terms", F.inline(F.arrays_zip(F.col("sources").alias("source"), F.col("counts").alias("n"))))
     uses = uses.select("lang", F.explode("terms").alias("term"), "source", "n").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
-    return uses.join(kept.select("lang", "term").hint("shuffle_hash"), ["lang", "term"])
+    uses = uses.join(kept.select("lang", "term").hint("shuffle_hash"), ["lang", "term"]).join(sources, ["lang", "source"])
+    return uses.groupBy("lang", "term").agg(F.collect_list(F.struct("at", "n")).alias("uses"))  # one entry a source
 
 
-def share(n: Column | str, total: str, terms: str) -> Column:
-    """A count's share in billionths, rounded down, and one; with one added to each of the ``terms`` counts of the total."""
-    wide = F.expr(f"cast({n} + 1 as decimal(19,0)) * {ONE} div ({total} + {terms})")
-    return wide + 1
+def share(n: np.ndarray, whole: np.ndarray | int) -> np.ndarray:
+    """``n`` + 1 of ``whole`` in billionths, rounded down, and one.  Three digits at a time, so that no product overflows."""
+    left, out = n + 1, 0
+    for _ in range(3):
+        digits, left = np.divmod(left * 1000, whole)
+        out = out * 1000 + digits
+    return out + 1
 
 
-def distance(p: str, q: str) -> Column:
+def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     """Squared difference of two shares by the second, rounded down."""
-    return F.expr(f"({p} - {q}) * ({p} - {q}) div {q}")
+    return (p - q) ** 2 // q
 
 
-def pair_values(shares: DataFrame, groups: DataFrame) -> DataFrame:
-    """(lang, source, item, value): distances between the sources of a language, summed over all its terms.
+def pair_sums(counts: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Distance of each source (row) from each other one (column), summed over the terms that are the rows of ``counts``.
 
-    Only terms that both sources have are looked at one by one.  Where one lacks the term, its share is the same
-    for all such terms, so equal shares of the other are counted first.
+    Where both lack a term, their distance is always the same, so such terms are only counted.
     """
-    same = shares.groupBy("lang", "source", "p").agg(F.count("*").alias("k"))
-    one = groups.select("lang", "source", F.col("none").alias("p0"), "terms", "own")
-    two = groups.select("lang", F.col("source").alias("item"), F.col("none").alias("q0"), F.col("own").alias("item_own"))
-    pairs = one.join(two, "lang").where("source <> item")
-    flat = pairs.select("lang", "source", "item", ((F.col("terms") - F.col("own") - F.col("item_own")) * distance("p0", "q0")).alias("value"))
-    left = same.join(two, "lang").where("source <> item").select("lang", "source", "item", (F.col("k") * distance("p", "q0")).alias("value"))
-    right = same.withColumnsRenamed({"source": "item", "p": "q"}).join(one, "lang").where("source <> item").select(
-        "lang", "source", "item", (F.col("k") * distance("p0", "q")).alias("value"))
-    by = shares.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p", F.col("none").alias("p0"))).alias("by")).where(F.size("by") > 1)
-    both = by.select("lang", "by", F.inline("by")).select("lang", "source", "p", "p0", F.inline("by").alias("item", "q", "q0")).where("source <> item")
-    both = both.select("lang", "source", "item", (distance("p", "q") - distance("p", "q0") - distance("p0", "q") + distance("p0", "q0")).alias("value"))
-    sums = [x.groupBy("lang", "source", "item").agg(F.sum("value").alias("value")) for x in (flat, left, right, both)]
-    every = sums[0].unionByName(sums[1]).unionByName(sums[2]).unionByName(sums[3])
-    return every.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    has, p, none = counts > 0, share(counts, whole), share(np.zeros_like(whole), whole)
+    lacks = (~has).astype(float)
+    out = (lacks.T @ lacks).astype(np.int64) * distance(none[:, None], none)
+    for i in range(len(whole)):
+        rows = has[:, i]
+        own = p[rows, i, None]
+        out[i] += distance(own, p[rows]).sum(0)
+        out[:, i] += np.where(has[rows], 0, distance(none, own)).sum(0)
+    return out
+
+
+def compare(terms: DataFrame, top: int) -> DataFrame:
+    """(lang, at, other, item, value): parts of the distances between sources ``at`` and ``other``, and terms that ``at`` uses more than its language.
+
+    Of these terms a task leaves out those that ``top`` others of its own surpass.  ``totals`` holds the occurrences of all terms by source.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, best = {}, {}
+        for batch in batches:
+            langs = batch.column("lang").dictionary_encode()
+            codes = langs.indices.to_numpy()
+            for code, lang in enumerate(langs.dictionary.to_pylist()):
+                rows = np.flatnonzero(codes == code)
+                totals = np.array(batch.column("totals")[rows[0]].as_py(), np.int64)
+                whole = totals + batch.column("terms")[rows[0]].as_py()
+                step = max(1, (1 << 20) // len(totals))
+                for part in (rows[i : i + step] for i in range(0, len(rows), step)):
+                    some = batch.take(pa.array(part))
+                    uses = some.column("uses")
+                    row = np.repeat(np.arange(len(part)), uses.value_lengths().to_numpy())
+                    at, n = (x.to_numpy() for x in uses.flatten().flatten())
+                    counts = np.zeros((len(part), len(totals)), np.int64)
+                    counts[row, at] = n
+                    sums[lang] = sums.get(lang, 0) + pair_sums(counts, whole)
+                    p, q = share(n, whole[at]), share(counts.sum(1), totals.sum() + whole[0] - totals[0])[row]
+                    value = np.where(p > q, distance(p, q), -1)
+                    keep = np.zeros(len(n), bool)
+                    for i in range(len(totals)):
+                        mine = np.flatnonzero((at == i) & (p > q))
+                        known = np.sort(np.append(best.get((lang, i), value[:0]), value[mine]))[-top:]
+                        best[lang, i] = known
+                        keep[mine] = value[mine] >= (known[0] if len(known) else 0)
+                    yield table(lang, at[keep], None, some.column("term").take(pa.array(row[keep])), value[keep])
+        for lang, found in sums.items():
+            one, two = np.indices(found.shape).reshape(2, -1)
+            yield table(lang, one, two, None, found.reshape(-1))
+
+    def table(lang: str, at: np.ndarray, other: np.ndarray | None, item: pa.Array | None, value: np.ndarray) -> pa.RecordBatch:
+        n = len(at)
+        return pa.RecordBatch.from_arrays([
+            pa.repeat(pa.scalar(lang, pa.string()), n), pa.array(at, pa.int32()), pa.nulls(n, pa.int32()) if other is None else pa.array(other, pa.int32()),
+            pa.nulls(n, pa.string()) if item is None else item, pa.array(value, pa.int64())], names=["lang", "at", "other", "item", "value"])
+
+    return terms.mapInArrow(run, "lang string, at int, other int, item string, value long")
 
 
 def divergence(docs: DataFrame, cfg: DivergenceConfig = DivergenceConfig()) -> DataFrame:
@@ -136,22 +179,23 @@ def divergence(docs: DataFrame, cfg: DivergenceConfig = DivergenceConfig()) -> D
     Part ``pair`` ranks the language's other sources by their distance, part ``term`` the terms that the source uses more than its language
     does.  Nulls count as empty strings.  Among equal values the smaller item ranks first.  A language without a
     term that three documents have gives distances of 0.  Rows that repeat a doc_id are documents of their own.
+    A task holds one number for each pair of a language's sources, as many as the result has rows.
     """
     docs = docs.select("doc_id", *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")))
-    counts = stored(term_counts(docs, cfg), "term-counts")
-    sizes = counts.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("all"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("own"))
-    groups = docs.select("lang", "source").distinct().join(sizes, "lang", "left").join(totals, ["lang", "source"], "left")
-    # Without terms nothing is summed, and 1 stands for a share.
-    groups = groups.fillna(0, ["terms", "all", "total", "own"]).withColumn("none", F.when(F.col("terms") > 0, share("0", "total", "terms")).otherwise(1))
-    groups = stored(groups, "sources")
-    shares = counts.join(groups, ["lang", "source"]).withColumn("p", share("n", "total", "terms"))
-    whole = counts.groupBy("lang", "term").agg(F.sum("n").alias("n_all"))
-    above = shares.join(whole, ["lang", "term"]).withColumn("q", share("n_all", "all", "terms")).where("p > q")
-    above = above.select("lang", "source", F.col("term").alias("item"), distance("p", "q").alias("value"))
+    number = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
+    sources = stored(docs.select("lang", "source").distinct().withColumn("at", number), "sources")
+    terms = stored(term_counts(docs, sources, cfg), "term-counts")
+    totals = terms.select("lang", F.inline("uses")).groupBy("lang", "at").agg(F.sum("n").alias("n"))
+    totals = sources.join(totals, ["lang", "at"], "left").fillna(0, ["n"]).groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("at", "n")))["n"].alias("totals"))
+    sizes = stored(terms.groupBy("lang").agg(F.count("*").alias("terms")).join(totals, "lang"), "sizes")
+    found = stored(compare(terms.join(sizes, "lang"), cfg.top), "distances")
+    other = sources.withColumnsRenamed({"source": "item", "at": "other"})
+    sums = found.where("other is not null").groupBy("lang", "at", "other").agg(F.sum("value").alias("value"))
+    pairs = sources.join(other, "lang").where("at <> other").join(sums, ["lang", "at", "other"], "left").fillna(0, ["value"])
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     ranked = lambda part, df: df.select("lang", "source", F.lit(part).alias("part"), "item", "value", F.row_number().over(order).alias("rank"))
-    return ranked("pair", pair_values(shares, groups)).unionByName(ranked("term", above).where(F.col("rank") <= cfg.top))
+    above = found.where("other is null").join(sources, ["lang", "at"])
+    return ranked("pair", pairs).unionByName(ranked("term", above).where(F.col("rank") <= cfg.top))
 
 
 def document_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
