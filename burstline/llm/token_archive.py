@@ -19,6 +19,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import batched, pairwise
 
 import numpy as np
 import pandas as pd
@@ -33,10 +34,13 @@ BITS, LANES, BLOCK = 20, 1024, 1 << 18
 LOW = np.uint64(1 << 31)
 HEAD = np.dtype([("docs", "<u4"), ("tokens", "<u8"), ("symbols", "<u4"), ("blocks", "<u4")])
 CHECKPOINT = np.dtype([("token", "<u8"), ("at", "<u8"), ("size", "<u4"), ("crc", "<u4")])
-REMEMBERED = 500_000
-# The tokenizer drops white space and splits letters from punctuation, so a run of ASCII
-# letters, or what else stands between white space, has the same ids in any text.
-PIECE = re.compile(r"[A-Za-z]++(?![^\x00-\x7f])|[^\x20\x09-\x0D]+")
+REMEMBERED = 800_000
+# The tokenizer drops white space and splits letters from punctuation, so a run of Latin letters,
+# or what else stands between white space, has the same ids in any text.  The capital I with a dot is left out, as its
+# small form is two characters.
+LATIN = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]"
+WORD = re.compile(f"{LATIN}+")
+PIECE = re.compile(rf"{LATIN}++(?![^\x00-\x7f])|[^\x20\x09-\x0D]+")
 
 
 def frequencies(counts: np.ndarray) -> np.ndarray:
@@ -156,6 +160,9 @@ class PieceIds:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word
+        self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: list[str | None], end: bytes) -> list[bytes]:
         """Each text's ids as bytes, with ``end`` after them; a null text is empty."""
@@ -165,9 +172,18 @@ class PieceIds:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         known = self.known
-        new = list(set().union(*pieces).difference(known))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+        new = set().union(*pieces).difference(known)
+        words = list(filter(WORD.fullmatch, new))
+        others = list(new.difference(words))
+        for piece, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             known[piece] = np.array(found.ids, "<u4").tobytes()
+        # Words take less time together; each stays a word of its own between spaces.
+        lines = list(batched(words, 500))
+        for line, found in zip(lines, self.tokenizer.encode_batch_fast(list(map(" ".join, lines)), add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, "<u4")
+            ends = [0, *(4 * np.flatnonzero(self.last[ids]) + 4).tolist()]
+            data = ids.tobytes()
+            known.update(zip(line, (data[a:b] for a, b in pairwise(ends)), strict=True))
         return [b"".join(map(known.__getitem__, p)) + end for p in pieces]
 
 
