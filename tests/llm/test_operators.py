@@ -198,6 +198,15 @@ def test_token_archive_round_trip(spark):
         list(token_archive.Segment(bytes(data)).documents())
 
 
+def test_pieces_have_the_same_ids_alone_and_in_texts():
+    encoder = token_archive.PieceIds(model("word_bpe_49k.json").decode())
+    parts = [*"abISt'  .,19é́̇İıßŁœÀ×÷ŉª\n\t_-\xa0ͅΣσб中<|>½", "<|endoftext|>", "'s", "'RE"]
+    texts = ["".join(RNG.choices(parts, k=RNG.randrange(1, 40))) for _ in range(3000)]
+    found = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    for _ in range(2):  # pieces are new first, then known
+        assert encoder.encode(texts, b"") == [np.array(e.ids, "<u4").tobytes() for e in found]
+
+
 def test_transducer_codec_matches_the_library(spark):
     from tokenizers import Tokenizer
 

@@ -164,6 +164,13 @@ def test_divergence_matches_brute_force(spark, docs, held):
     assert source_divergence.divergence(docs.limit(0), cfg).count() == 0
 
 
+def test_shares_of_large_counts_are_exact():
+    import numpy as np
+
+    counts, whole = [0, 1, 999, 10**12 + 7, 5 * 10**14, 10**15 - 1], 10**15
+    assert source_divergence.share(np.array(counts), whole).tolist() == [1 + 10**9 * (n + 1) // whole for n in counts]
+
+
 def test_sources_without_common_terms(spark):
     rows = [(1, "12", "aa", "s"), (1, "x", "aa", "t"), (2, None, "bb", "s")]
     got = source_divergence.divergence(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
