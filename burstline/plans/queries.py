@@ -17,7 +17,7 @@ from burstline.plans.maintained import GameTables, changed_games
 from burstline.schemas import COMMENT_FIELDS, COMMENTS
 from burstline.sources.keyed_table import KeyedTable
 from burstline.sources.scratch import fresh_dir, stored
-from burstline.sources.sinks import routed, written
+from burstline.sources.sinks import clustered, routed, written
 
 # Comments crawled from this time on (epoch seconds) form the second dump of ``late_dump_refresh``.
 LATE_CRAWL = 1625097600
@@ -214,9 +214,13 @@ def archive_tweet_posts(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def windowed_posts(spark: SparkSession, data_dir: str, source: str = "forum", out_dir: str | None = None) -> DataFrame:
-    """Every post once per window that contains it, written by game."""
+    """Every post once per window that contains it, written by game.
+
+    Posts are moved to their game's tasks before they are repeated, each once instead of once a window.
+    """
     cfg = DetectorConfig()
-    return _table(detect.windowed_posts(Chain(spark, data_dir).posts(source), cfg.size, cfg.step), "windowed-posts", ("game_id",), out_dir)
+    posts = clustered(Chain(spark, data_dir).posts(source), ("game_id",))
+    return written(detect.windowed_posts(posts, cfg.size, cfg.step), out_dir or fresh_dir(spark, "windowed-posts"), ("game_id",), cluster=False)
 
 
 def burst_windows(spark: SparkSession, data_dir: str, source: str = "forum") -> DataFrame:

@@ -17,11 +17,19 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, keys: list[str] | tuple[str, ...]) -> None:
-    """Parquet partitioned by ``keys``; a rerun replaces only the partitions it writes."""
+def clustered(df: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame:
+    """``df`` with the rows of a key in few tasks, a large key split over several."""
+    return df.hint("rebalance", *(F.col(k) for k in keys))
+
+
+def write_partitioned(df: DataFrame, path: str, keys: list[str] | tuple[str, ...], cluster: bool = True) -> None:
+    """Parquet partitioned by ``keys``; a rerun replaces only the partitions it writes.
+
+    Without ``cluster`` rows are written where they are, for tables whose rows are ``clustered`` already.
+    """
     keys = list(keys)
     (
-        df.hint("rebalance", *(F.col(k) for k in keys))
+        (clustered(df, keys) if cluster else df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
@@ -39,9 +47,9 @@ def export_json(df: DataFrame, path: str, order: list[str] | tuple[str, ...]) ->
     df.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").json(path)
 
 
-def written(df: DataFrame, path: str, keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
+def written(df: DataFrame, path: str, keys: list[str] | tuple[str, ...] = (), cluster: bool = True) -> DataFrame:
     """Write a table, by ``keys`` if there are any, and read it back with its own schema, also when it has no rows."""
-    write_partitioned(df, path, keys) if keys else write_parquet(df, path)
+    write_partitioned(df, path, keys, cluster) if keys else write_parquet(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
