@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from burstline.functions.text import word_tokens
+from burstline.operators.joins import sized_broadcast
+from burstline.sources.scratch import stored
 
 
 def game_split(game_col: str = "game_id", test_share: float = 0.3, seed: int = 17):
@@ -73,32 +75,35 @@ def burst_event_classifier(doc_terms: DataFrame, labels: DataFrame, test_share:
     so that long bursts do not decide the class by their length alone.
 
     ``doc_terms`` has (game_id, mid_window, token, tf); ``labels`` has
-    (game_id, mid_window, label).  Class-token counts come from the training
-    games; every document is scored from its own token counts, so no document
-    is ever gathered into one row.  Returns game_id, mid_window, split, label,
-    predicted and the predicted class's posterior.
+    (game_id, mid_window, label).  Both are read several times, so give written ones.
+    Class-token counts come from the training games; every document is scored from its own
+    token counts, so no document is ever gathered into one row.  What is kept of a document or
+    a token is one row, and the counts are joined to those where they lie.  Returns game_id,
+    mid_window, split, label, predicted and the predicted class's posterior.
     """
+    key = ["game_id", "mid_window"]
     docs = labels.withColumn("split", game_split("game_id", test_share))
-    per_doc = Window.partitionBy("game_id", "mid_window")
     damped = F.log1p(F.col("tf"))
-    doc_terms = doc_terms.withColumn("tf", damped * F.lit(float(doc_length)) / F.sum(damped).over(per_doc))
-    train_terms = doc_terms.join(docs.where(F.col("split") == "train"), ["game_id", "mid_window"])
-    class_tok = train_terms.groupBy("label", "token").agg(F.sum("tf").alias("cnt"))
-    vocab = class_tok.select("token").distinct().agg(F.count(F.lit(1))).scalar()
-    class_tot = train_terms.groupBy("label").agg(F.sum("tf").alias("total"))
-    n_train = docs.where(F.col("split") == "train").agg(F.count(F.lit(1))).scalar()
-    prior = docs.where(F.col("split") == "train").groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"))
+    sums = stored(doc_terms.groupBy(*key).agg(F.sum(damped).alias("_sum")), "document-lengths")
+    doc_terms = doc_terms.join(sized_broadcast(sums), key).withColumn("tf", damped * F.lit(float(doc_length)) / F.col("_sum")).drop("_sum")
+    train = docs.where(F.col("split") == "train")
+    of_class = lambda c: F.sum(F.when(F.col("label") == c, F.col("tf"))).alias(c)
+    class_tok = stored(doc_terms.join(sized_broadcast(train), key).groupBy("token").agg(*map(of_class, BURST_CLASSES)), "class-tokens")
+    vocab = class_tok.agg(F.count(F.lit(1))).scalar()
+    class_tot = class_tok.agg(*(F.sum(c).alias(c) for c in BURST_CLASSES)).unpivot([], list(BURST_CLASSES), "label", "total")
+    n_train = train.agg(F.count(F.lit(1))).scalar()
+    prior = train.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"))
     classes = prior.join(class_tot, ["label"], "left").select(
         F.col("label").alias("cls"),
         F.log(F.col("n_docs") / n_train).alias("log_prior"),
         F.log(F.lit(smoothing) / (F.coalesce("total", F.lit(0)) + smoothing * vocab)).alias("log_unseen"),
     )
     classes = F.broadcast(classes)
-    doc_len = doc_terms.groupBy("game_id", "mid_window").agg(F.sum("tf").alias("n_tokens"))
-    seen = doc_terms.join(class_tok.withColumnRenamed("label", "cls"), ["token"]).groupBy(
-        "game_id", "mid_window", "cls").agg(F.sum(F.col("tf") * F.log((F.col("cnt") + smoothing) / smoothing)).alias("gain"))
+    gain = lambda c: F.sum(F.col("tf") * F.log((F.coalesce(c, F.lit(0.0)) + smoothing) / smoothing)).alias(c)
+    seen = doc_terms.join(sized_broadcast(class_tok), ["token"], "left").groupBy(*key).agg(F.sum("tf").alias("n_tokens"), *map(gain, BURST_CLASSES))
+    seen = seen.unpivot([*key, "n_tokens"], list(BURST_CLASSES), "cls", "gain")
     grid = docs.withColumn("cls", F.explode(F.array(*[F.lit(c) for c in BURST_CLASSES]))).join(classes, ["cls"])
-    s = grid.join(doc_len, ["game_id", "mid_window"], "left").join(seen, ["game_id", "mid_window", "cls"], "left")
+    s = grid.join(seen, [*key, "cls"], "left")
     s = s.withColumn("score", F.col("log_prior") + F.coalesce("n_tokens", F.lit(0)) * F.col("log_unseen")
                      + F.coalesce("gain", F.lit(0.0)))
     w = Window.partitionBy("game_id", "mid_window")

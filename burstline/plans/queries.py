@@ -486,10 +486,10 @@ def burst_event_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     from burstline.operators import learn
 
     c = Chain(spark, data_dir)
-    bursts = c.bursts("forum")
+    posts, bursts = _posts_and_bursts(c, "forum")
     docs = bursts.select("game_id", "mid_window").distinct()
-    terms = lexicon.term_frequencies(c.forum_posts, bursts, c.detector.size)
-    return learn.burst_event_classifier(terms, learn.burst_labels(docs, c.plays))
+    terms = stored(lexicon.term_frequencies(posts, bursts, c.detector.size), "term-frequencies")
+    return learn.burst_event_classifier(terms, stored(learn.burst_labels(docs, c.plays), "burst-labels"))
 
 
 def lexicon_bootstrap(spark: SparkSession, data_dir: str, per_round: int = 5) -> DataFrame:
