@@ -36,14 +36,14 @@ def grow_lexicon(spark: SparkSession, data_dir: str, per_round: int = 5) -> Data
     driver per round; the posts are written once and read back by every round.
     """
     c = Chain(spark, data_dir)
-    c.use("forum_posts", stored(c.forum_posts, "forum-posts"))
-    scores = stored(lexicon.term_scores(c.forum_posts, c.bursts("forum"), c.goal_lists, c.detector.size), "term-scores")
+    c.use("forum_posts", stored(c.forum_posts.select("game_id", "created_utc", "body"), "forum-posts"))
+    scores = lexicon.term_scores(c.forum_posts, stored(c.bursts("forum"), "bursts"), c.goal_lists, c.detector.size)
     is_near = F.col("near_goal").isNotNull()
-    per_token = scores.groupBy("token").agg(
+    per_token = stored(scores.groupBy("token").agg(
         F.sum(F.when(is_near, F.col("tf"))).alias("near_tf"), F.sum("tf").alias("all_tf"),
         F.count(F.when(is_near, 1)).alias("near_docs"),
-    )
-    totals = scores.agg(F.sum(F.when(is_near, F.col("tf"))).alias("n"), F.sum("tf").alias("a"))
+    ), "token-sums")
+    totals = per_token.agg(F.sum("near_tf").alias("n"), F.sum("all_tf").alias("a"))
     lift = (F.col("near_tf") / totals.select("n").scalar()) / (F.col("all_tf") / totals.select("a").scalar())
     near = stored(per_token.where(F.col("near_docs") >= 3).withColumn("weight", lift * F.log1p("near_tf")), "near-tokens")
     words = tuple(GOAL_WORDS)
