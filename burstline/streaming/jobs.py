@@ -5,9 +5,8 @@ stream source and a checkpoint, so a stopped job resumes where it left off.
 
 * Ingest jobs append through the file sink, which commits each micro-batch
   exactly once.
-* Count jobs keep their counts in the stream's state (no watermark, so late
-  rows still update their key).  A batch writes only the rows that it changed, into
-  partitions of its own; ``current`` reads each row's latest version.
+* Count jobs write what each batch adds into partitions of its own, late rows
+  included, and keep no state; ``current`` and ``current_posts`` put the batches together.
 * Forum detection and goal confirmation hand each micro-batch to ``GameTables``,
   which reworks only the games it touches.  Replaying a batch rewrites the same
   partitions, so no row is lost or repeated after a restart.
@@ -15,7 +14,7 @@ stream source and a checkpoint, so a stopped job resumes where it left off.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,19 +40,24 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return q
 
 
-def _write_changes(rows: DataFrame, out_dir: str, day: Column, checkpoint: str, available_now: bool) -> StreamingQuery:
-    """Run a stream whose batches add their changed rows to ``out_dir`` by day and batch; a repeated batch replaces itself."""
-    def add(changed: DataFrame, batch: int) -> None:
-        write_partitioned(changed.select("*", day.alias("_day"), F.lit(batch).alias("_batch")), out_dir, ["_day", "_batch"])
+def _write_batches(stream: DataFrame, summed: Callable[[DataFrame], DataFrame], out_dir: str, day: Column, checkpoint: str,
+                   available_now: bool) -> StreamingQuery:
+    """Run a stream that adds what ``summed`` makes of each batch to ``out_dir`` by day and batch; a repeated batch replaces itself."""
+    def add(rows: DataFrame, batch: int) -> None:
+        write_partitioned(summed(rows).select("*", day.alias("_day"), F.lit(batch).alias("_batch")), out_dir, ["_day", "_batch"])
 
-    return _run(rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(add), available_now)
+    return _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add), available_now)
 
 
 def current(spark: SparkSession, path: str, key: Iterable[str]) -> DataFrame:
-    """The latest version of each row, by ``key``, of a table that a count job writes."""
-    versions = spark.read.parquet(path)
-    columns = [c for c in versions.columns if c not in ("_day", "_batch")]
-    return versions.groupBy(*key).agg(F.max_by(F.struct(*columns), "_batch").alias("row")).select("row.*")
+    """The counts by ``key`` of a table that ``channel_activity`` writes: the sums over all batches."""
+    parts = spark.read.parquet(path)
+    return parts.groupBy(*key).agg(*(F.sum(c).alias(c) for c in parts.columns if c not in (*key, "_day", "_batch")))
+
+
+def current_posts(spark: SparkSession, path: str) -> DataFrame:
+    """One post per tweet id of a table that ``tweet_posts`` writes, whichever batches its rows came in."""
+    return tweet_ops.merge_posts(spark.read.parquet(path))
 
 
 def comment_ingest(spark: SparkSession, landing_dir: str, channels: DataFrame, out_dir: str, checkpoint: str,
@@ -67,22 +71,21 @@ def comment_ingest(spark: SparkSession, landing_dir: str, channels: DataFrame, o
 
 def channel_activity(spark: SparkSession, landing_dir: str, channels: DataFrame, out_dir: str, checkpoint: str,
                      files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Followed-channel comments per channel and minute, counted in stream state."""
-    raw = forum.filter_channels(read_landing(spark, landing_dir, COMMENTS, files_per_batch), channels)
-    raw = raw.where(is_epoch_text("created_utc"))
-    counts = raw.groupBy(
-        "subreddit", F.date_trunc("minute", F.timestamp_seconds(epoch_text_seconds("created_utc"))).alias("minute")
-    ).agg(F.count(F.lit(1)).alias("posts"))
-    return _write_changes(counts, out_dir, F.to_date("minute"), checkpoint, available_now)
+    """Followed-channel comments per channel and minute."""
+    minute = F.date_trunc("minute", F.timestamp_seconds(epoch_text_seconds("created_utc"))).alias("minute")
+
+    def counts(rows: DataFrame) -> DataFrame:
+        followed = forum.filter_channels(rows, channels).where(is_epoch_text("created_utc"))
+        return followed.groupBy("subreddit", minute).agg(F.count(F.lit(1)).alias("posts"))
+
+    return _write_batches(read_landing(spark, landing_dir, COMMENTS, files_per_batch), counts, out_dir, F.to_date("minute"), checkpoint, available_now)
 
 
 def tweet_posts(spark: SparkSession, landing_dir: str, games: DataFrame, plays: DataFrame, out_dir: str,
                 checkpoint: str, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """One labelled post per tweet id, kept in stream state as tweets of any game arrive."""
-    tw = read_landing(spark, landing_dir, TWEETS, files_per_batch)
-    in_games = tweet_ops.tweets_in_games(tw, games)
-    posts = tweet_ops.tweet_posts(in_games, plays)
-    return _write_changes(posts, out_dir, F.to_date("created_utc"), checkpoint, available_now)
+    """Labelled posts as tweets of any game arrive, one per tweet id and batch; ``current_posts`` reads one per tweet id."""
+    posts = lambda rows: tweet_ops.tweet_posts(tweet_ops.tweets_in_games(rows, games), plays)
+    return _write_batches(read_landing(spark, landing_dir, TWEETS, files_per_batch), posts, out_dir, F.to_date("created_utc"), checkpoint, available_now)
 
 
 def forum_detection(tables: GameTables, landing_dir: str, checkpoint: str, files_per_batch: int = 2,
