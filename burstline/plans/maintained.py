@@ -29,6 +29,7 @@ from burstline.config import DetectorConfig
 from burstline.operators import detect, evaluate, forum, games, timeline
 from burstline.plans.chain import LEXICONS, Chain
 from burstline.schemas import COMMENT_FIELDS, COMMENTS, LIVEFEEDS, POSTS, struct
+from burstline.sources.scratch import stored
 from burstline.sources.sinks import write_partitioned
 
 _LONG, _TIMES = LongType(), ArrayType(LongType())
@@ -124,7 +125,7 @@ class GameTables:
         plays = games.plays_from_livefeeds(self._of(self._arrived("feeds"), touched)) if self.live_feeds else self._of(self.chain.plays, touched)
         matched = self._of(self._arrived("matched"), touched).select(*forum.MATCH_COLUMNS)
         posts = self._replace(forum.forum_posts(forum.collapse_league_repeats(matched), plays), "forum_posts", touched)
-        seconds = detect.post_seconds(posts, LEXICONS)
+        seconds = stored(detect.post_seconds(posts, LEXICONS), "seconds")
         if "histogram" in self.results:
             self._replace(timeline.activity_histogram(posts, 30), "histogram", touched)
         if "bursts" in self.results:
