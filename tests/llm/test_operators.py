@@ -97,6 +97,12 @@ def test_each_wording_of_a_passage_is_linked(spark):
     assert set(found) == set(range(1, 16))
 
 
+def test_passages_with_a_common_half_are_linked_with_their_own_wordings(spark):
+    common = prose(25)
+    passages = [f"{common} {prose(25)}" for _ in range(8)]
+    assert set(cut_words(spark, [*passages, *(edited(p, 25) for p in passages)])) == set(range(8, 16))
+
+
 def test_changed_passages_are_found_in_any_surroundings(spark):
     passages = [prose(54) for _ in range(40)]
     texts = [f"{prose(40)} {p} {prose(40)}" for p in passages] + [f"{prose(31)} {edited(p, 20)} {prose(33)}" for p in passages]
