@@ -58,6 +58,12 @@ def test_burst_windows_match_brute_force(spark):
         assert windows(spark, offsets) == brute_force(offsets)
 
 
+def test_starts_are_only_listed_where_enough_posts_follow(spark):
+    quiet, busy = [1000 * i for i in range(50)], [90_000] * 6
+    starts = detect.candidate_starts(detect.post_seconds(posts_at(spark, quiet + busy)), DetectorConfig())
+    assert sorted(r.s - BASE for r in starts.collect()) == quiet + list(range(89_995, 90_001))
+
+
 def test_windowed_posts_closed_window(spark):
     w = detect.windowed_posts(posts_at(spark, [1000]).withColumns({
         c: F.lit(None).cast(t) for c, t in [("home_team_name", "string"), ("away_team_name", "string"),
