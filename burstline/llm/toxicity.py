@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"[^\W\d_]+")
 OPENING, CLOSING = re.compile(r"(?:^|\s)[\"'“‘«„]"), re.compile(r"[\"'”’»“](?:\W|$)")
 REMEMBERED = 400_000
+COUNTED = 200_000  # distinct terms that a task holds before it passes their counts on
 
 
 @dataclass(frozen=True)
@@ -151,16 +152,23 @@ def _sample(docs: DataFrame, labels: DataFrame, learn: Column, cfg: ToxicityConf
 
 
 def _term_counts(sample: DataFrame) -> DataFrame:
-    """(term, stem, toxic, n): sampled documents of each class that hold the word or a word with that stem."""
+    """(term, stem, toxic, n): sampled documents of each class that hold the word or a word with that stem.
+
+    A task passes its counts on in parts, so a term may have several rows.
+    """
+    table = lambda found: pd.DataFrame([(*k, n) for k, n in found.items()], columns=["term", "stem", "toxic", "n"])
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: Counter = Counter()
         for pdf in parts:
-            found: Counter = Counter()
             for toxic, text in zip(pdf["toxic"], pdf["text"], strict=True):
                 words = set(WORD.findall((text or "").lower()))
                 stems = {w[:k] for w in words for k in range(4, min(8, len(w)))}
                 found.update([(w, False, toxic) for w in words if len(w) > 2] + [(s, True, toxic) for s in stems])
-            yield pd.DataFrame([(*k, n) for k, n in found.items()], columns=["term", "stem", "toxic", "n"])
+                if len(found) > COUNTED:
+                    yield table(found)
+                    found.clear()
+        yield table(found)
 
     return sample.mapInPandas(run, "term string, stem boolean, toxic int, n long")
 

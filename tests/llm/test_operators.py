@@ -290,3 +290,10 @@ def test_long_words_merge_as_in_the_library():
     for size in (*range(1, 60), 50_000):
         word = "".join(rng.choices("aabeinorstß漢", k=size))
         assert merges.ids(word) == library.encode(word, add_special_tokens=False).ids
+
+
+def test_term_counts_are_passed_on_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "COUNTED", 5)
+    sample = spark.createDataFrame([(i % 2, f"common word{i}") for i in range(20)], "toxic int, text string").coalesce(1)
+    rows = [r for r in toxicity._term_counts(sample).collect() if r.term == "common" and not r.stem]
+    assert len(rows) > 2 and sum(r.n for r in rows) == 20
