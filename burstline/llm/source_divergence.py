@@ -1,16 +1,15 @@
 """How far the vocabularies of a language's sources lie apart, by exact chi-square-like distances.
 
-White space cuts a text into chunks, many of which recur.  Documents only count their chunks;
-each chunk that occurs anywhere is split into terms once, and its terms are joined back to the
-counts.  All shares are whole numbers of billionths, so sums don't depend on the order of rows.
+Tasks split texts into terms and add up their occurrences and documents, so only one row for each
+term of a source leaves them.  All shares are whole numbers of billionths, so sums don't depend on the order of rows.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,75 +24,52 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 @dataclass(frozen=True)
 class DivergenceConfig:
-    """``top``: terms listed for each source.  ``held``: distinct chunks that a task holds before it passes its counts on."""
+    """``top``: terms listed for each source.  ``held``: distinct terms that a task holds before it passes its counts on."""
 
     top: int = 200
     held: int = 400_000
 
 
-_CHUNKS = "lang string, chunk string, docs long, low long, high long, sources array<string>, counts array<long>"
+_USES = "lang string, source string, term string, docs long, n long"
 
 
-def chunk_counts(docs: DataFrame, held: int) -> DataFrame:
-    """Occurrences of each chunk by language and source, added up within tasks.
-
-    A row also tells how many documents have the chunk, with the smallest and greatest of their doc_ids.
-    """
+def term_uses(docs: DataFrame, held: int) -> DataFrame:
+    """Occurrences n of each term by language and source, and the rows of ``docs`` that have it, added up within tasks."""
+    split = re.compile(TERM.encode("ascii")).findall  # in UTF-8 all characters beyond ASCII are bytes beyond it
 
     def rows(found: dict) -> pa.RecordBatch:
-        lists = [(lang, chunk, *spread, by) for lang, chunks in found.items() for chunk, (spread, by) in chunks.items()]
-        langs, chunks, docs, low, high, by = zip(*lists, strict=True) if lists else ((),) * 6
-        ends = pa.array(np.cumsum([0, *map(len, by)]), pa.int32())
-        return pa.RecordBatch.from_arrays([
-            pa.array(langs, pa.string()), pa.array(chunks, pa.binary()).cast(pa.string()), *(pa.array(x, pa.int64()) for x in (docs, low, high)),
-            pa.ListArray.from_arrays(ends, pa.array(list(chain.from_iterable(by)), pa.string())),
-            pa.ListArray.from_arrays(ends, pa.array(list(chain.from_iterable(x.values() for x in by)), pa.int64()))],
-            names=["lang", "chunk", "docs", "low", "high", "sources", "counts"])
+        sizes = [len(n) for _, n in found.values()]
+        langs, sources = (pa.array([k[i] for k in found], pa.string()).take(pa.array(np.repeat(np.arange(len(sizes)), sizes))) for i in range(2))
+        terms = pa.array([t for _, n in found.values() for t in n], pa.binary()).cast(pa.string())
+        have = pa.array([have[t] for have, n in found.values() for t in n], pa.int64())
+        return pa.RecordBatch.from_arrays([langs, sources, terms, have, pa.array([x for _, n in found.values() for x in n.values()], pa.int64())],
+                                          names=["lang", "source", "term", "docs", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, size = defaultdict(dict), 0
+        found, size = defaultdict(lambda: (Counter(), Counter())), 0
         for batch in batches:
             texts = batch.column("text").cast(pa.binary())
-            ids, langs, sources = (batch.column(c).to_pylist() for c in ("doc_id", "lang", "source"))
-            for doc_id, text, lang, source in zip(ids, texts, langs, sources, strict=True):
-                chunks = found[lang]
-                size -= len(chunks)
-                for chunk, n in Counter(text.as_py().split()).items():  # bytes split at ASCII white space only
-                    known = chunks.get(chunk)
-                    if known is None:
-                        chunks[chunk] = [1, doc_id, doc_id], {source: n}
-                    else:
-                        spread, by = known
-                        spread[0] += 1
-                        if doc_id < spread[1]:
-                            spread[1] = doc_id
-                        elif doc_id > spread[2]:
-                            spread[2] = doc_id
-                        by[source] = by.get(source, 0) + n
-                size += len(chunks)
+            for text, lang, source in zip(texts, *(batch.column(c).to_pylist() for c in ("lang", "source")), strict=True):
+                have, n = found[lang, source]
+                terms = split(text.as_py().lower())  # of bytes, only A-Z change
+                size -= len(n)
+                n.update(terms)
+                have.update(set(terms))
+                size += len(n)
                 if size > held:
                     yield rows(found)
-                    found, size = defaultdict(dict), 0
+                    found.clear()
+                    size = 0
         yield rows(found)
 
-    return docs.mapInArrow(run, _CHUNKS)
+    return docs.select("text", "lang", "source").mapInArrow(run, _USES)
 
 
 def term_counts(docs: DataFrame, sources: DataFrame, cfg: DivergenceConfig) -> DataFrame:
     """(lang, term, uses): occurrences n by source number ``at`` of the terms that three documents of a language have at least."""
-    # Written below, so that a row keeps its number; repeated doc_ids are documents of their own.
-    numbered = docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", "lang", "source")
-    chunks = stored(chunk_counts(numbered, cfg.held), "chunks")
-    small = F.translate("chunk", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    split = chunks.select("chunk").distinct().select("chunk", F.regexp_extract_all(small, F.lit(TERM), 0).alias("terms"))
-    found = stored(chunks.join(split.where(F.size("terms") > 0).hint("shuffle_hash"), "chunk").drop("chunk"), "chunk-terms")
-    # One or two documents with a chunk are its smallest and greatest; several such chunks of a term may add up to three.
-    ids = F.when(F.col("docs") < 3, F.array_distinct(F.array("low", "high"))).otherwise(F.array(F.lit(None).cast("long")))
-    spread = found.select("lang", F.explode("terms").alias("term"), "docs", ids.alias("ids")).select("lang", "term", "docs", F.explode("ids").alias("id"))
-    kept = spread.groupBy("lang", "term").agg(F.max("docs").alias("docs"), F.count_distinct("id").alias("n")).where("docs >= 3 or n >= 3")
-    uses = found.select("lang", "terms", F.inline(F.arrays_zip(F.col("sources").alias("source"), F.col("counts").alias("n"))))
-    uses = uses.select("lang", F.explode("terms").alias("term"), "source", "n").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
-    uses = uses.join(kept.select("lang", "term").hint("shuffle_hash"), ["lang", "term"]).join(sources, ["lang", "source"])
+    everywhere = F.sum("docs").over(Window.partitionBy("lang", "term"))
+    kept = term_uses(docs, cfg.held).withColumn("docs", everywhere).where("docs >= 3")
+    uses = kept.groupBy("lang", "term", "source").agg(F.sum("n").alias("n")).join(sources, ["lang", "source"])
     return uses.groupBy("lang", "term").agg(F.collect_list(F.struct("at", "n")).alias("uses"))  # one entry a source
 
 

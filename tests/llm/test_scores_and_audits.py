@@ -164,6 +164,13 @@ def test_divergence_matches_brute_force(spark, docs, held):
     assert source_divergence.divergence(docs.limit(0), cfg).count() == 0
 
 
+def test_terms_leave_a_task_once_a_source(spark):
+    texts = ["Aa, aa b.", "(aa) B", "c aa;b"]
+    docs = spark.createDataFrame([(t, "x", s) for s in "st" for t in texts], "text string, lang string, source string").coalesce(1)
+    got = [(r.source, r.term, r.docs, r.n) for r in source_divergence.term_uses(docs, 100).collect()]
+    assert sorted(got) == [(s, *x) for s in "st" for x in (("aa", 3, 4), ("b", 3, 3), ("c", 1, 1))]
+
+
 def test_shares_of_large_counts_are_exact():
     import numpy as np
 
