@@ -103,6 +103,21 @@ def test_passages_with_a_common_half_are_linked_with_their_own_wordings(spark):
     assert set(cut_words(spark, [*passages, *(edited(p, 25) for p in passages)])) == set(range(8, 16))
 
 
+def test_few_links_connect_all_wordings_of_a_half(spark):
+    rng = np.random.default_rng(2)
+    kinds = rng.integers(0, 10**6, (5, 25))
+    words = np.repeat(kinds, 40, 0)
+    words[np.arange(200), rng.integers(0, 25, 200)] = -1  # one changed word each
+    rows = spark.createDataFrame([(1, i, False, w.tolist()) for i, w in enumerate(words)], "key long, content long, close boolean, other array<int>")
+    links = passage_dedup._within(rows, 25, passage_dedup.PassageConfig(), block=32).collect()
+    assert len(links) < 200 * 2 * 7  # 7 blocks; there are 3900 pairs
+    group = list(range(200))
+    for a, b in links:
+        low, high = sorted((group[a], group[b]))
+        group = [low if g == high else g for g in group]
+    assert group == [i // 40 * 40 for i in range(200)]
+
+
 def test_changed_passages_are_found_in_any_surroundings(spark):
     passages = [prose(54) for _ in range(40)]
     texts = [f"{prose(40)} {p} {prose(40)}" for p in passages] + [f"{prose(31)} {edited(p, 20)} {prose(33)}" for p in passages]
