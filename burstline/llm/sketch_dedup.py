@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from burstline.llm.components import connected_components
+from burstline.llm.components import relabel
 from burstline.llm.words import Scan, as_long, join_hashes, mix, text_slices
 from burstline.sources.scratch import stored
 
@@ -144,15 +144,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, cfg: SketchConfig) -> DataFram
     )
 
 
-def _relabel(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Labels (rep, component) after joining the components that the confirmed links connect."""
-    a, b = (labels.select(F.col("rep").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
-    moved = connected_components(links.join(a, "a").join(b, "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
-    return stored(
-        labels.join(moved.toDF("component", "to"), "component", "left")
-        .select("rep", F.coalesce("to", "component").alias("component")), "labels")
-
-
 def _linkable(members: DataFrame, sets: DataFrame, cfg: SketchConfig) -> tuple[DataFrame, DataFrame]:
     """Members (key, rep, own) to compare within their bands, and pairs (a, b) to compare besides.
 
@@ -217,7 +208,7 @@ def _link(members: DataFrame, besides: DataFrame, sets: DataFrame, cfg: SketchCo
         chosen = chosen.select("key", F.col("rep").alias("p"), F.col("component").alias("of"))
         pairs = now.join(chosen, "key").where("component <> of").select(F.least("rep", "p").alias("a"), F.greatest("rep", "p").alias("b"))
         pairs = (pairs.union(besides) if pivots == 1 else pairs).distinct()
-        labels = _relabel(labels, stored(_confirmed(pairs, sets, cfg), "confirmed"))
+        labels = relabel(labels, stored(_confirmed(pairs, sets, cfg), "confirmed"))
         if not unfinished:
             return labels
         members = now.where("not whole").select("key", "rep", "own").join(

@@ -103,6 +103,19 @@ def test_passages_with_a_common_half_are_linked_with_their_own_wordings(spark):
     assert set(cut_words(spark, [*passages, *(edited(p, 25) for p in passages)])) == set(range(8, 16))
 
 
+def test_passages_changed_in_both_halves_are_linked(spark):
+    passages = [prose(50) for _ in range(30)]
+    changed = []
+    for i, p in enumerate(passages):
+        # Ten changed words leave 80% equal, eleven do not.  The ends stay, so that the passage has 50 words.
+        spread = [*range(4, 45, 5), 22, 27]
+        places = spread[:10] if i < 10 else RNG.sample(range(17, 25), 5) + RNG.sample(range(25, 33), 5) if i < 20 else spread
+        for at in places:
+            p = edited(p, at)
+        changed.append(p)
+    assert set(cut_words(spark, passages + changed)) == set(range(30, 50))
+
+
 def test_few_links_connect_all_wordings_of_a_half(spark):
     rng = np.random.default_rng(2)
     kinds = rng.integers(0, 10**6, (5, 25))
